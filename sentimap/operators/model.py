@@ -175,3 +175,31 @@ def score_comments(df: DataFrame, bundle: StanceBundle, keep_features: bool = Fa
 def sigmoid(z: Column) -> Column:
     """Logistic function ``1 / (1 + e^-z)``."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def score_with_weights(
+    rows: DataFrame,
+    weights: DataFrame,
+    intercepts: tuple[float, float],
+    thresholds: tuple[float, float] = (POSITIVE_THRESHOLD, NEGATIVE_THRESHOLD),
+    key: Sequence[str] = ("id", "retrieved_on"),
+    grams_col: str = "grams",
+) -> DataFrame:
+    """Score ``rows`` with fixed per-gram weight tables instead of fitted models.
+
+    ``weights`` is ``term, p_weight, n_weight``.  For each row, ``z`` is the intercept plus the
+    weights of the distinct grams in its bag, the probability is ``1 / (1 + e^-z)``, and the
+    thresholds turn both probabilities into ``p_pred`` and ``n_pred``.  The bag of each ``key``
+    (a comment version, whose body is fixed) is weighed once, however often the row repeats.
+    """
+    from .features import weighted_sums
+
+    versions = rows.select(*key, grams_col).dropDuplicates(list(key))
+    sums = weighted_sums(versions, weights, key, grams_col, ("p_weight", "n_weight"))
+    joined = rows.join(sums, list(key), "left")
+    p_z = F.lit(intercepts[0]) + F.coalesce(F.col("p_weight"), F.lit(0.0))
+    n_z = F.lit(intercepts[1]) + F.coalesce(F.col("n_weight"), F.lit(0.0))
+    return (joined.withColumns({"p_prob": sigmoid(p_z), "n_prob": sigmoid(n_z)})
+            .withColumns({"p_pred": apply_threshold(F.col("p_prob"), thresholds[0]),
+                          "n_pred": apply_threshold(F.col("n_prob"), thresholds[1])})
+            .drop("p_weight", "n_weight"))

@@ -18,6 +18,7 @@ from ..functions import text as T
 from ..functions.keys import epoch_day, submission_key
 from ..operators import corpus, features, model, prepare
 from ..plans import jobs
+from ..plans import sql as reference_sql
 from ..session import scratch_path
 from ..sources import files, tables
 
@@ -314,13 +315,7 @@ def stage_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Caller SQL run over the stored stages: labelled comments per story title.
-NAMED_STAGES_SQL = """
-SELECT s.title, COUNT(*) AS labelled_comments
-FROM comments c
-JOIN submissions s ON s.id = substring(c.link_id, 4)
-JOIN comment_labels l ON l.Input_id = c.id
-GROUP BY s.title
-"""
+NAMED_STAGES_SQL = reference_sql.load("sql_over_named_stages")
 
 
 def sql_over_named_stages(spark: SparkSession, folder: str, sql: str = NAMED_STAGES_SQL) -> DataFrame:

@@ -22,6 +22,11 @@ CSV_TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Marker for NULL on read.  The writer leaves a NULL cell bare and quotes an empty string
+# (``""``); with a NUL character as the reader's null marker, a bare cell reads as NULL and a
+# quoted empty cell as ``''`` instead of both becoming NULL.
+NULL_ON_READ = "\u0000"
+
 
 def read_comments(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Comment records, one JSON object per line, under a declared schema."""
@@ -79,6 +84,7 @@ def read_report(
     reader = (
         spark.read.option("header", "true" if header else "false")
         .option("multiLine", "true")
+        .option("nullValue", NULL_ON_READ)
         .options(**CSV_TEXT_OPTIONS)
     )
     if schema is not None:

@@ -91,12 +91,13 @@ def unigrams(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(GRAM_BREAKERS))
 
 
-def _breakers_as_null(tokens: Column) -> Column:
+def breakers_as_null(tokens: Column) -> Column:
+    """Tokens with every clause mark and lone ``_`` replaced by NULL."""
     return F.transform(tokens, lambda t: F.when(~t.isin(GRAM_BREAKERS), t))
 
 
-def _joined_pairs(left: Column, right: Column) -> Column:
-    # concat is NULL as soon as one side is NULL, so a pair touching a breaker vanishes later.
+def _joined(left: Column, right: Column) -> Column:
+    # concat is NULL as soon as one side is NULL, so a run touching a breaker vanishes later.
     return F.zip_with(left, right, lambda x, y: F.concat(x, F.lit("_"), y))
 
 
@@ -104,23 +105,35 @@ def _shifted(arr: Column, start: int, n: Column, drop: int) -> Column:
     return F.slice(arr, start, F.greatest(n - drop, F.lit(0)))
 
 
-def _pairs_with_nulls(tokens: Column) -> Column:
-    marked = _breakers_as_null(tokens)
+def pairs_with_nulls(marked: Column) -> Column:
+    """Every adjacent pair of ``marked`` tokens joined by ``_``; NULL where a breaker touches.
+
+    ``marked`` is the output of :func:`breakers_as_null`.
+    """
     n = F.size(marked)
-    return _joined_pairs(_shifted(marked, 1, n, 1), _shifted(marked, 2, n, 1))
+    return _joined(_shifted(marked, 1, n, 1), _shifted(marked, 2, n, 1))
+
+
+def bigrams_of(pairs: Column) -> Column:
+    """Bigrams from the output of :func:`pairs_with_nulls`."""
+    return F.array_compact(pairs)
+
+
+def trigrams_of(marked: Column, pairs: Column) -> Column:
+    """Trigrams from the outputs of :func:`breakers_as_null` and :func:`pairs_with_nulls`."""
+    n = F.size(marked)
+    return F.array_compact(_joined(_shifted(pairs, 1, n, 2), _shifted(marked, 3, n, 2)))
 
 
 def bigrams(tokens: Column) -> Column:
     """Adjacent token pairs joined by ``_``, never spanning a clause mark or lone ``_``."""
-    return F.array_compact(_pairs_with_nulls(tokens))
+    return bigrams_of(pairs_with_nulls(breakers_as_null(tokens)))
 
 
 def trigrams(tokens: Column) -> Column:
     """Adjacent token triples joined by ``_``, never spanning a clause mark or lone ``_``."""
-    marked = _breakers_as_null(tokens)
-    n = F.size(marked)
-    pairs = _joined_pairs(_shifted(marked, 1, n, 1), _shifted(marked, 2, n, 1))
-    return F.array_compact(_joined_pairs(_shifted(pairs, 1, n, 2), _shifted(marked, 3, n, 2)))
+    marked = breakers_as_null(tokens)
+    return trigrams_of(marked, pairs_with_nulls(marked))
 
 
 def bag_of_grams(unigram_col: Column, bigram_col: Column, trigram_col: Column) -> Column:

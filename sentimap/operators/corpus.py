@@ -1,7 +1,9 @@
 """Whole-corpus text forms: cleaned text, tokens, parsed text, n-grams and the bag of grams.
 
-Tokens are materialised as their own column before the n-gram expressions read them, so the
-tokenising regex runs once per row and never inside an array lambda.
+The forms are built in stages, each stage a column of its own: tokens, then tokens with the
+n-gram breakers set to NULL, then adjacent pairs.  Later stages read the earlier columns
+instead of repeating their expressions, so the tokenising regex runs once per row and each
+array pass runs once, never inside another array lambda.
 """
 
 from __future__ import annotations
@@ -11,44 +13,71 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 
+_TOKENS = "__tokens"
+_MARKED = "__marked"
+_PAIRS = "__pairs"
 
-def with_tokens(df: DataFrame, text_col: str = "body", out: str = "tokens") -> DataFrame:
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input comes from fewer files than slots.
+
+    Text work is narrow and CPU-bound, so a source of a handful of small files (one row group
+    each) would leave most cores idle; its rows are dealt round-robin to every slot first.  A
+    large input spans many more files than slots and passes through unchanged, without a
+    shuffle, as does a stream, whose micro-batches Spark partitions itself.  The check reads
+    only the file listing, never the data.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < slots:
+        return df.repartition(slots)
+    return df
+
+
+def with_tokens(df: DataFrame, text_col: str = "body", out: str = "tokens",
+                balance: bool = True) -> DataFrame:
     """Add the token array of ``text_col`` (empty for a NULL or empty text)."""
-    return df.withColumn(out, T.tokenize(T.clean_text(F.col(text_col))))
+    base = spread(df) if balance else df
+    return base.withColumn(out, T.tokenize(T.clean_text(F.col(text_col))))
+
 
+def _staged(df: DataFrame, text_col: str, balance: bool) -> DataFrame:
+    return (with_tokens(df, text_col, _TOKENS, balance)
+            .withColumn(_MARKED, T.breakers_as_null(F.col(_TOKENS)))
+            .withColumn(_PAIRS, T.pairs_with_nulls(F.col(_MARKED))))
 
-def clean_corpus(df: DataFrame, text_col: str = "body", keep_tokens: bool = False) -> DataFrame:
+
+def _forms() -> dict:
+    return {
+        "unigrams": T.unigrams(F.col(_TOKENS)),
+        "bigrams": T.bigrams_of(F.col(_PAIRS)),
+        "trigrams": T.trigrams_of(F.col(_MARKED), F.col(_PAIRS)),
+    }
+
+
+def clean_corpus(df: DataFrame, text_col: str = "body", keep_tokens: bool = False,
+                 balance: bool = True) -> DataFrame:
     """Add ``parsed``, ``unigrams``, ``bigrams`` and ``trigrams`` for every row of ``df``.
 
     A NULL text gives ``''`` and three empty arrays.  Nothing is dropped or deduplicated.
     """
-    tokens = "__tokens"
-    out = with_tokens(df, text_col, tokens).withColumns(
-        {
-            "parsed": T.parsed_text(F.col(tokens)),
-            "unigrams": T.unigrams(F.col(tokens)),
-            "bigrams": T.bigrams(F.col(tokens)),
-            "trigrams": T.trigrams(F.col(tokens)),
-        }
-    )
+    out = _staged(df, text_col, balance).withColumns(
+        {"parsed": T.parsed_text(F.col(_TOKENS)), **_forms()})
+    out = out.drop(_MARKED, _PAIRS)
     if keep_tokens:
-        return out.withColumnRenamed(tokens, "tokens")
-    return out.drop(tokens)
+        return out.withColumnRenamed(_TOKENS, "tokens")
+    return out.drop(_TOKENS)
 
 
-def bag_of_grams(df: DataFrame, text_col: str = "body", out: str = "grams") -> DataFrame:
+def bag_of_grams(df: DataFrame, text_col: str = "body", out: str = "grams",
+                 balance: bool = True) -> DataFrame:
     """Add one flat bag per row: unigrams, then bigrams, then trigrams, duplicates kept."""
-    tokens = "__tokens"
-    return (
-        with_tokens(df, text_col, tokens)
-        .withColumn(
-            out,
-            T.bag_of_grams(
-                T.unigrams(F.col(tokens)), T.bigrams(F.col(tokens)), T.trigrams(F.col(tokens))
-            ),
-        )
-        .drop(tokens)
-    )
+    forms = _forms()
+    return (_staged(df, text_col, balance)
+            .withColumn(out, T.bag_of_grams(forms["unigrams"], forms["bigrams"],
+                                            forms["trigrams"]))
+            .drop(_TOKENS, _MARKED, _PAIRS))
 
 
 def text_forms_as_strings(df: DataFrame) -> DataFrame:

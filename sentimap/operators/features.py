@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 from .joins import JoinSizing, sized_join
 
 # Feature-space limits of the classifiers: grams in at least 5 labelled rows, at most 2**18.
@@ -70,9 +70,8 @@ def fit_vocabulary(
     the cut is found from the histogram of total counts, so no global sort or single-task top-k
     over all candidates is needed.  Grams tied at the cut are taken in byte order.
     """
-    checkpoint_root(bags.sparkSession)
     candidates = gram_counts(bags, grams_col).filter(F.col("doc_count") >= F.lit(min_df))
-    candidates = candidates.checkpoint(eager=True)
+    candidates = materialize(candidates, "gram-candidates")
     histogram = candidates.groupBy("total_count").count().collect()
     qualified = sum(r["count"] for r in histogram)
     if qualified <= size:

@@ -196,7 +196,7 @@ def score_with_weights(
 
     versions = rows.select(*key, grams_col).dropDuplicates(list(key))
     sums = weighted_sums(versions, weights, key, grams_col, ("p_weight", "n_weight"))
-    joined = rows.join(sums, list(key), "left")
+    joined = rows.drop(grams_col).join(sums, list(key), "left")
     p_z = F.lit(intercepts[0]) + F.coalesce(F.col("p_weight"), F.lit(0.0))
     n_z = F.lit(intercepts[1]) + F.coalesce(F.col("n_weight"), F.lit(0.0))
     return (joined.withColumns({"p_prob": sigmoid(p_z), "n_prob": sigmoid(n_z)})

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from .. import schemas
 from ..operators import corpus, features, model, prepare, reports
 from ..operators.joins import JoinSizing
-from ..session import checkpoint_root
+from .. import session
 from ..sources import files
 
 # --- labelled training rows -------------------------------------------------------------------
@@ -39,10 +39,9 @@ def labelled_bags(comments: DataFrame, labels: DataFrame,
     return binarized.select("Input_id", "id", "retrieved_on", "grams", *target_cols)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate by a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store a reused intermediate in the shared checkpoint folder and read it back."""
+    return session.materialize(df, name)
 
 
 @dataclass

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint folder, for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage of an intermediate that later steps read several times (training
+    rows, candidate vocabularies): they read the stored table instead of recomputing it, and
+    a lost executor costs a re-read, not a recomputation.  One write job runs, where an RDD
+    checkpoint would compute the plan once for the action and once more for the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -120,15 +120,17 @@ def present_terms(
     grams_col: str = "grams",
     sizing: JoinSizing | None = None,
 ) -> DataFrame:
-    """``key..., terms``: the distinct vocabulary grams of each bag, sorted in byte order.
+    """``key..., terms``: the distinct vocabulary grams of each key's bag, in byte order.
 
-    ``bags`` should hold one row per key (for comments: one per ``(id, retrieved_on)``
-    version, whose body is fixed); rows without any vocabulary gram get no output row.
+    Rows sharing a key must hold the same bag (for comments: one ``(id, retrieved_on)``
+    version has one body).  Each row's distinct grams are matched against the vocabulary and
+    gathered into a set per key, which Spark merges map-side before the shuffle.  Keys without
+    any vocabulary gram get no output row.
     """
     grams = bags.select(*key, F.explode(F.array_distinct(F.col(grams_col))).alias("__g"))
     vocab = vocabulary.select(F.col("term"))
     matched = sized_join(grams, vocab, F.col("__g"), "term", "inner", sizing)
-    return matched.groupBy(*key).agg(F.array_sort(F.collect_list("term")).alias("terms"))
+    return matched.groupBy(*key).agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def weighted_sums(
@@ -139,11 +141,25 @@ def weighted_sums(
     weight_cols: Sequence[str] = ("weight",),
     sizing: JoinSizing | None = None,
 ) -> DataFrame:
-    """``key..., <weight_cols>``: per bag, the sums of the weights of its distinct grams.
+    """``key..., <weight_cols>``: per key, the sums of the weights of its bag's distinct grams.
 
-    ``weights`` is a table ``term, <weight_cols>``; grams without a weight add nothing and bags
-    without any weighted gram get no output row.
+    ``weights`` is a table ``term, <weight_cols>``; grams without a weight add nothing.  Rows
+    sharing a key must hold the same bag.  The sums are partial aggregates, so the shuffle
+    carries about one short row per input row; ``m`` copies of a key add ``m`` times the same
+    sums, which the row count of the key divides back out.  Every key gets a row (0 when no
+    gram is weighted).
     """
-    grams = bags.select(*key, F.explode(F.array_distinct(F.col(grams_col))).alias("__g"))
-    matched = sized_join(grams, weights, F.col("__g"), "term", "inner", sizing)
-    return matched.groupBy(*key).agg(*[F.sum(c).alias(c) for c in weight_cols])
+    exploded = bags.select(
+        *key, F.posexplode_outer(F.array_distinct(F.col(grams_col))).alias("__pos", "__g"))
+    matched = sized_join(exploded, weights, F.col("__g"), "term", "left", sizing)
+    first = F.col("__pos").isNull() | (F.col("__pos") == 0)
+    totals = matched.groupBy(*key).agg(
+        F.sum(F.when(first, 1).otherwise(0)).alias("__rows"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in weight_cols])
+    return totals.select(*key, *[(F.col(c) / F.col("__rows")).alias(c) for c in weight_cols])
+
+
+def vectorize(df: DataFrame, vocabulary: DataFrame, grams_col: str = "grams",
+              features_col: str = "features") -> DataFrame:
+    """Add binary presence vectors of ``grams_col`` over a fitted vocabulary table."""
+    return with_features(df, vectorizer(vocabulary_terms(vocabulary), grams_col, features_col))

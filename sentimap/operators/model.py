@@ -183,23 +183,35 @@ def score_with_weights(
     intercepts: tuple[float, float],
     thresholds: tuple[float, float] = (POSITIVE_THRESHOLD, NEGATIVE_THRESHOLD),
     key: Sequence[str] = ("id", "retrieved_on"),
-    grams_col: str = "grams",
+    text_col: str = "body",
 ) -> DataFrame:
     """Score ``rows`` with fixed per-gram weight tables instead of fitted models.
 
     ``weights`` is ``term, p_weight, n_weight``.  For each row, ``z`` is the intercept plus the
-    weights of the distinct grams in its bag, the probability is ``1 / (1 + e^-z)``, and the
-    thresholds turn both probabilities into ``p_pred`` and ``n_pred``.  The bag of each ``key``
-    (a comment version, whose body is fixed) is weighed once, however often the row repeats.
+    weights of the distinct grams in the bag of its ``text_col``, the probability is
+    ``1 / (1 + e^-z)``, and the thresholds turn both probabilities into ``p_pred`` and
+    ``n_pred``.  Rows sharing ``key`` (a comment version, whose body is fixed) share one bag.
+    Only the key and the text enter the text work; the other columns join back afterwards.
     """
+    from .corpus import bag_of_grams
     from .features import weighted_sums
 
-    versions = rows.select(*key, grams_col).dropDuplicates(list(key))
-    sums = weighted_sums(versions, weights, key, grams_col, ("p_weight", "n_weight"))
-    joined = rows.drop(grams_col).join(sums, list(key), "left")
+    bags = bag_of_grams(rows.select(*key, text_col), text_col, "__grams")
+    sums = weighted_sums(bags, weights, key, "__grams", ("p_weight", "n_weight"))
+    joined = rows.join(sums, list(key), "left")
     p_z = F.lit(intercepts[0]) + F.coalesce(F.col("p_weight"), F.lit(0.0))
     n_z = F.lit(intercepts[1]) + F.coalesce(F.col("n_weight"), F.lit(0.0))
     return (joined.withColumns({"p_prob": sigmoid(p_z), "n_prob": sigmoid(n_z)})
             .withColumns({"p_pred": apply_threshold(F.col("p_prob"), thresholds[0]),
                           "n_pred": apply_threshold(F.col("n_prob"), thresholds[1])})
             .drop("p_weight", "n_weight"))
+
+
+def save_models(spark: SparkSession, bundle: StanceBundle, path: str) -> None:
+    """Overwrite the stored classifier pair and vocabulary at ``path``."""
+    bundle.save(spark, path)
+
+
+def load_models(spark: SparkSession, path: str) -> StanceBundle:
+    """Restore the classifier pair and vocabulary stored at ``path``."""
+    return StanceBundle.load(spark, path)

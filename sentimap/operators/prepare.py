@@ -245,3 +245,15 @@ def fold_column(key: Sequence[str], folds: int = 2, seed: int = 0) -> Column:
     """Fold number in ``[0, folds)`` from a salted key hash, for repeatable cross-validation."""
     draw = unit_draw(f"fold:{seed}", *[F.col(k) for k in key])
     return F.least(F.floor(draw * F.lit(folds)).cast("int"), F.lit(folds - 1))
+
+
+def training_set(features: DataFrame, labels: DataFrame,
+                 targets: Sequence[str] = STANCE_TARGETS, key: str = "id") -> DataFrame:
+    """Attach the 0/1 stance targets of every label row to the rows of ``features``.
+
+    ``features`` holds one row per comment version (``key`` plus features); each label row pairs
+    with each feature row of its id, so k label rows of one id give k training rows per version.
+    """
+    targets_df = binarize_labels(labels, targets).select(
+        "Input_id", *[c for t in targets for c in (f"p{t}", f"n{t}")])
+    return features.join(targets_df, features[key] == targets_df["Input_id"], "inner")

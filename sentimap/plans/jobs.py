@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return session.materialize(df, name)
 
 
+def in_parallel(fn, items: Sequence[str], workers: int = 4) -> dict:
+    """``{item: fn(item)}``, with the calls running in concurrent threads.
+
+    Independent model fits submit their Spark jobs side by side, so the cluster works on both
+    at once instead of idling between the small jobs of one fit.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return dict(zip(items, pool.map(fn, items)))
+
+
 @dataclass
 class FittedStance:
     """A fitted feature space and one classifier per requested target column."""
@@ -60,11 +71,12 @@ def fit_stance_models(training: DataFrame, target_cols: Sequence[str],
     vocab = features.fit_vocabulary(vocabulary_rows if vocabulary_rows is not None else training)
     vec = features.vectorizer(features.vocabulary_terms(vocab))
     vectors = materialize(features.with_features(training, vec))
-    fitted = {}
-    for col in target_cols:
+
+    def fit(col: str):
         train = vectors.withColumn("label", F.col(col).cast("double"))
-        fitted[col] = model.fit_classifier(train, "label", "features", reg, max_iter)
-    return FittedStance(vec, fitted, vectors)
+        return model.fit_classifier(train, "label", "features", reg, max_iter)
+
+    return FittedStance(vec, in_parallel(fit, target_cols), vectors)
 
 
 def fit_stance_bundle(comments: DataFrame, labels: DataFrame, target: str = "djt",
@@ -106,20 +118,22 @@ def train_stance_classifiers(
     test_vec = features.with_features(test, vec)
     counts = rows.groupBy("part").count().collect()
     n = {r["part"]: r["count"] for r in counts}
-    fitted = {}
-    summary = []
-    for polarity, col in (("positive", f"p{target}"), ("negative", f"n{target}")):
+    columns = {"positive": f"p{target}", "negative": f"n{target}"}
+    thresholds = {"positive": model.POSITIVE_THRESHOLD, "negative": model.NEGATIVE_THRESHOLD}
+
+    def tune(polarity: str):
+        col = columns[polarity]
         data = train_vec.withColumn("label", F.col(col).cast("double"))
-        threshold = (model.POSITIVE_THRESHOLD if polarity == "positive"
-                     else model.NEGATIVE_THRESHOLD)
         cv = model.tune_classifier(data, grid=grid, folds=folds, fold_col="fold",
-                                   threshold=threshold, seed=seed)
-        fitted[polarity] = cv
+                                   threshold=thresholds[polarity], seed=seed)
         held = model.probabilities(test_vec.withColumn("label", F.col(col).cast("double")),
                                    cv, "t")
-        auc = model.evaluate_auc(held, "label", "t_prob")
-        summary.append((polarity, int(n.get("train", 0)), int(n.get("test", 0)), auc))
-    bundle = model.StanceBundle(vec, fitted["positive"], fitted["negative"])
+        return cv, model.evaluate_auc(held, "label", "t_prob")
+
+    fitted = in_parallel(tune, ["positive", "negative"])
+    summary = [(p, int(n.get("train", 0)), int(n.get("test", 0)), fitted[p][1])
+               for p in ("positive", "negative")]
+    bundle = model.StanceBundle(vec, fitted["positive"][0], fitted["negative"][0])
     bundle.save(spark, models_path)
     return spark.createDataFrame(
         summary, "polarity string, train_rows bigint, test_rows bigint, test_auc double"

@@ -181,8 +181,7 @@ def vectorize_labelled_grams(spark: SparkSession, folder: str) -> DataFrame:
     rows = jobs.materialize(
         jobs.labelled_bags(_comments(spark, folder), tables.labels(spark, folder), ["djt"]))
     vocab = features.fit_vocabulary(rows)
-    versions = rows.select("id", "retrieved_on", "grams").dropDuplicates(["id", "retrieved_on"])
-    present = features.present_terms(versions, vocab)
+    present = features.present_terms(rows.select("id", "retrieved_on", "grams"), vocab)
     return (rows.join(present, ["id", "retrieved_on"], "left")
             .select("Input_id",
                     F.coalesce(F.col("terms"), F.array().cast("array<string>")).alias("terms")))
@@ -224,12 +223,14 @@ def all_target_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     fitted = jobs.fit_stance_models(training, cols)
     counts = fitted.training.agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in cols]).first()
-    out = []
-    for c in cols:
+
+    def in_sample_auc(c: str):
         scored = model.probabilities(fitted.training.withColumn("label", F.col(c)),
                                      fitted.models[c], "c")
-        out.append((c, int(counts["rows"]), int(counts[c] or 0),
-                    model.evaluate_auc(scored, "label", "c_prob")))
+        return model.evaluate_auc(scored, "label", "c_prob")
+
+    aucs = jobs.in_parallel(in_sample_auc, cols)
+    out = [(c, int(counts["rows"]), int(counts[c] or 0), aucs[c]) for c in cols]
     return spark.createDataFrame(out, "target string, rows bigint, positives bigint, auc double")
 
 
@@ -243,13 +244,20 @@ def cross_validate_regularization(spark: SparkSession, folder: str,
     train = jobs.materialize(rows.filter(F.col("part") == "train"))
     vec = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))
     vectors = jobs.materialize(features.with_features(train, vec))
+    columns = {"positive": "pdjt", "negative": "ndjt"}
+
+    def tune(polarity: str):
+        data = vectors.withColumn("label", F.col(columns[polarity]).cast("double"))
+        return model.tune_classifier(data, grid=grid, folds=2, fold_col="fold",
+                                     parallelism=len(grid))
+
+    tuned = jobs.in_parallel(tune, ["positive", "negative"])
     out = []
-    for polarity, col in (("positive", "pdjt"), ("negative", "ndjt")):
-        cv = model.tune_classifier(vectors.withColumn("label", F.col(col).cast("double")),
-                                   grid=grid, folds=2, fold_col="fold")
-        best = max(range(len(grid)), key=lambda i: cv.avgMetrics[i])
+    for polarity in ("positive", "negative"):
+        metrics = tuned[polarity].avgMetrics
+        best = max(range(len(grid)), key=lambda i: metrics[i])
         for i, reg in enumerate(grid):
-            out.append((polarity, float(reg), float(cv.avgMetrics[i]), i == best))
+            out.append((polarity, float(reg), float(metrics[i]), i == best))
     return spark.createDataFrame(
         out, "polarity string, reg_param double, mean_auc double, chosen boolean")
 

@@ -123,13 +123,13 @@ def test_held_out_auc_and_saved_models(spark, sf01, tmp_path):
 
 def test_weight_table_scoring_matches_direct_sum(spark):
     rows = spark.createDataFrame(
-        [("a", 1, ["x", "x", "y"]), ("a", 1, ["x", "x", "y"]), ("b", 1, ["z"]), ("c", 2, [])],
-        "id string, retrieved_on long, grams array<string>")
-    weights = spark.createDataFrame([("x", 0.5, -0.5), ("y", -0.25, 0.25)],
+        [("a", 1, "x x y"), ("a", 1, "x x y"), ("b", 1, "z"), ("c", 2, None)],
+        "id string, retrieved_on long, body string")
+    weights = spark.createDataFrame([("x", 0.5, -0.5), ("y", -0.25, 0.25), ("x_x", 0.125, 0.0)],
                                     "term string, p_weight double, n_weight double")
     out = model.score_with_weights(rows, weights, (-1.0, -1.0)).collect()
     sig = lambda z: 1 / (1 + math.exp(-z))
     got = Counter((r["id"], round(r["p_prob"], 12), r["p_pred"]) for r in out)
-    assert got == Counter({("a", round(sig(-0.75), 12), 1.0): 2,
+    assert got == Counter({("a", round(sig(-0.625), 12), 1.0): 2,
                            ("b", round(sig(-1.0), 12), 1.0): 1,
                            ("c", round(sig(-1.0), 12), 1.0): 1})

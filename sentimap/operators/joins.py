@@ -17,16 +17,30 @@ from pyspark.sql.types import NumericType, StringType
 
 # Largest measured side that is broadcast: small enough for every executor's memory.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key holding at least this share of the big side is joined apart from the others.
-DEFAULT_HOT_SHARE = 0.01
+# A key holding at least this share of the big side is always joined apart from the others.
+MAX_HOT_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class JoinSizing:
-    """Limits that steer :func:`sized_join`."""
+    """Limits that steer :func:`sized_join`.
+
+    ``broadcast_bytes`` caps a broadcast of the whole small side, ``hot_broadcast_bytes`` a
+    broadcast of only the rows matching hot keys, and ``hot_share`` is the share of the big
+    side's rows from which a key counts as hot.  By default a key is hot once it holds more
+    than one shuffle partition's even share of the rows (at most 1%), so no single reduce task
+    receives a key larger than its fair share.
+    """
 
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
-    hot_share: float = DEFAULT_HOT_SHARE
+    hot_share: float | None = None
+    hot_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+
+    def share(self, df: DataFrame) -> float:
+        if self.hot_share is not None:
+            return self.hot_share
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return min(MAX_HOT_SHARE, 1.0 / max(partitions, 1))
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -87,11 +101,11 @@ def sized_join(
     if measured_bytes(small) <= sizing.broadcast_bytes:
         return big.join(F.broadcast(small), cond, how)
 
-    hot = hot_keys(big, big_key, sizing.hot_share)
+    hot = hot_keys(big, big_key, sizing.share(big))
     if not hot:
         return big.join(small, cond, how)
     hot_small = small.filter(F.col(small_key).isin(hot))
-    if measured_bytes(hot_small) > sizing.broadcast_bytes:
+    if measured_bytes(hot_small) > sizing.hot_broadcast_bytes:
         return big.join(small, cond, how)
     is_hot = big_key.isin(hot)
     hot_part = big.filter(is_hot).join(F.broadcast(hot_small), cond, how)

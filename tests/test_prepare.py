@@ -118,17 +118,24 @@ def test_sized_join_paths_agree(spark):
     key = submission_key(F.col("link_id"))
     plain = big.join(small, key == small["story_id"], "inner")
     broadcast = sized_join(big, small, key, "story_id")
-    split = sized_join(big, small, key, "story_id",
-                       sizing=JoinSizing(broadcast_bytes=100, hot_share=0.2))
+    sizing = JoinSizing(broadcast_bytes=100, hot_share=0.2, hot_broadcast_bytes=10000)
+    split = sized_join(big, small, key, "story_id", sizing=sizing)
     assert hot_keys(big, key, 0.2) == ["hot"]
     cols = ["link_id", "v", "story_id", "title"]
-    assert _pairs(plain.select(cols)) == _pairs(broadcast.select(cols)) == _pairs(split.select(cols))
-    left = sized_join(big, small, key, "story_id", "left",
-                      sizing=JoinSizing(broadcast_bytes=100, hot_share=0.2))
+    assert _pairs(plain.select(cols)) == _pairs(broadcast.select(cols))
+    assert _pairs(plain.select(cols)) == _pairs(split.select(cols))
+    left = sized_join(big, small, key, "story_id", "left", sizing=sizing)
     assert left.count() == big.count() + 300
     assert measured_bytes(small) > 0
 
 
+def test_default_hot_share_follows_shuffle_partitions(spark):
+    df = spark.range(1)
+    assert JoinSizing().share(df) == min(0.01, 1 / int(spark.conf.get(
+        "spark.sql.shuffle.partitions")))
+    assert JoinSizing(hot_share=0.3).share(df) == 0.3
+
+
 def test_eligible_rows_on_tables(spark, odd):
     rows = prepare.eligible_rows(tables.comments(spark, odd), tables.submissions(spark, odd))
     forced = prepare.eligible_rows(tables.comments(spark, odd), tables.submissions(spark, odd),
@@ -137,7 +144,8 @@ def test_eligible_rows_on_tables(spark, odd):
 
 
 def test_labelled_pairs_multiply(spark):
-    comments = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y")], "id string, body string")
+    comments = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y")],
+                                     "id string, body string")
     labels = spark.createDataFrame([("a",), ("a",), ("a",), (" b",), ("B",)], "Input_id string")
     assert prepare.labelled_comments(comments, labels).count() == 6
 

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from .. import schemas
+from .. import schemas, session
 from ..operators import corpus, features, model, prepare, reports
 from ..operators.joins import JoinSizing
-from .. import session
 from ..sources import files
 
 # --- labelled training rows -------------------------------------------------------------------

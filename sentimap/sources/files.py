@@ -47,7 +47,8 @@ def read_labels(
     spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
 ) -> DataFrame:
     """The stance label sheet: a CSV with a header, codes as integers, ids exactly as written."""
-    reader = spark.read.option("header", "true").options(**CSV_TEXT_OPTIONS)
+    reader = (spark.read.option("header", "true").option("nullValue", NULL_ON_READ)
+              .options(**CSV_TEXT_OPTIONS))
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema or schemas.LABELS).csv(path)

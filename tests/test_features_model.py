@@ -64,6 +64,15 @@ def test_present_terms_match_brute_force(spark, sf001):
     assert got == want
 
 
+def test_vocabulary_repeats_across_partitionings(spark, sf001):
+    rows = jobs.labelled_bags(tables.comments(spark, sf001), tables.labels(spark, sf001), ["djt"])
+    a = features.vocabulary_terms(features.fit_vocabulary(rows))
+    b = features.vocabulary_terms(features.fit_vocabulary(rows.repartition(5)))
+    c = features.vocabulary_terms(features.fit_vocabulary(rows.coalesce(1), size=100))
+    assert a == b
+    assert c == a[:100]
+
+
 def test_empty_vocabulary_is_an_error(spark):
     with pytest.raises(features.EmptyVocabularyError):
         features.vocabulary_terms(features.fit_vocabulary(_bags(spark, [["x"]])))

@@ -9,6 +9,7 @@ ordinary shuffle join.  No group of rows is ever sent whole to one task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,16 +67,18 @@ def measured_bytes(df: DataFrame) -> int:
 def hot_keys(df: DataFrame, key: Column, share: float) -> list:
     """Keys that hold at least ``share`` of ``df``'s rows.
 
-    At most ``1 / share`` keys can qualify, so the list reaching the driver is bounded.  The
-    aggregate reads only the key and combines counts map-side before its shuffle.
+    At most ``1 / share`` keys can qualify, so only that many of the most frequent keys are
+    taken (a top-k whose per-task heaps are that small) and the list reaching the driver is
+    bounded.  The aggregate reads only the key and combines counts map-side.
     """
-    counts = df.select(key.alias("k")).groupBy("k").count()
     total = df.count()
     if total == 0:
         return []
     threshold = max(1, int(share * total))
-    rows = counts.filter(F.col("k").isNotNull() & (F.col("count") >= threshold)).collect()
-    return [r["k"] for r in rows]
+    limit = max(1, math.ceil(1.0 / share))
+    counts = df.select(key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").count()
+    top = counts.filter(F.col("count") >= threshold).orderBy(F.col("count").desc()).limit(limit)
+    return [r["k"] for r in top.collect()]
 
 
 def sized_join(
@@ -85,6 +88,8 @@ def sized_join(
     small_key: str,
     how: str = "inner",
     sizing: JoinSizing | None = None,
+    key_source: DataFrame | None = None,
+    small_bytes: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``big_key == small[small_key]``.
 
@@ -92,16 +97,24 @@ def sized_join(
     * otherwise: hot keys of ``big`` join a broadcast of their (measured) matching rows of
       ``small``; all other keys take a shuffle join.  The two parts are unioned.
 
-    ``how`` is ``'inner'`` or ``'left'``; ``small``'s key column is kept in the output.
+    ``key_source`` is a cheaper frame with the same key distribution, holding the key in a
+    column ``key`` (for instance the raw table ``big`` was filtered from), so finding hot keys
+    does not run ``big``'s own plan.  ``small_bytes`` is the already measured size of ``small``,
+    for a static side joined again and again (each micro-batch of a stream).  ``how`` is
+    ``'inner'`` or ``'left'``; ``small``'s key column is kept in the output.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     sizing = sizing or JoinSizing()
     cond = big_key == small[small_key]
-    if measured_bytes(small) <= sizing.broadcast_bytes:
+    size = measured_bytes(small) if small_bytes is None else small_bytes
+    if size <= sizing.broadcast_bytes:
         return big.join(F.broadcast(small), cond, how)
 
-    hot = hot_keys(big, big_key, sizing.share(big))
+    if key_source is not None:
+        hot = hot_keys(key_source, F.col("key"), sizing.share(big))
+    else:
+        hot = hot_keys(big, big_key, sizing.share(big))
     if not hot:
         return big.join(small, cond, how)
     hot_small = small.filter(F.col(small_key).isin(hot))

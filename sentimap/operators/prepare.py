@@ -133,16 +133,23 @@ def story_columns(submissions: DataFrame) -> DataFrame:
 
 
 def attach_submissions(
-    comments: DataFrame, submissions: DataFrame, sizing: JoinSizing | None = None
+    comments: DataFrame, submissions: DataFrame, sizing: JoinSizing | None = None,
+    link_ids: DataFrame | None = None, story_bytes: int | None = None,
 ) -> DataFrame:
     """Attach story ``title`` and ``sub_score`` to each comment through its ``link_id``.
 
     Each comment pairs with every story record whose id equals the comment's story key; repeats
-    multiply and comments without a story drop.  The join is size-checked and hot-key aware.
+    multiply and comments without a story drop.  The join is size-checked and hot-key aware;
+    ``link_ids`` (a ``link_id`` column of the unfiltered comments) lets the hot-key count read
+    one raw column instead of running ``comments``' own plan; ``story_bytes`` is the size of
+    :func:`story_columns` when it is already known.
     """
     stories = story_columns(submissions)
+    source = None
+    if link_ids is not None:
+        source = link_ids.select(submission_key(F.col("link_id")).alias("key"))
     return sized_join(comments, stories, submission_key(F.col("link_id")), "story_id", "inner",
-                      sizing)
+                      sizing, source, story_bytes)
 
 
 def eligible_rows(
@@ -158,7 +165,7 @@ def eligible_rows(
     """
     kept = exclude_flagged(comments.select("id", "link_id", "body", "created_utc", "score",
                                            "author_flair_text", "retrieved_on"), mode)
-    joined = attach_submissions(kept, submissions, sizing)
+    joined = attach_submissions(kept, submissions, sizing, comments.select("link_id"))
     return joined.select(
         "id",
         "created_utc",

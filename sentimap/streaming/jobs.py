@@ -15,7 +15,8 @@ loses nor repeats a record.
   rows, however old, still count.
 
 Batch outputs are written to ``batch_id=<n>`` folders with overwrite, so a micro-batch that is
-replayed after a failure rewrites exactly its own output: the tables stay exactly-once.
+replayed after a failure rewrites exactly its own output: the tables stay exactly-once.  The
+static story table is measured once per run, not once per micro-batch.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from .. import schemas
 from ..functions.keys import epoch_day
 from ..operators import corpus, model, prepare
-from ..operators.joins import JoinSizing
+from ..operators.joins import JoinSizing, measured_bytes
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -120,11 +121,13 @@ def stream_scored_comments(
     :func:`read_scored` of the tables once the stream has caught up."""
     scored_root = os.path.join(table_root, "scored")
     flagged_root = os.path.join(table_root, "flagged")
+    story_bytes = measured_bytes(prepare.story_columns(submissions))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _write_batch(_flagged_ids(batch, mode), flagged_root, batch_id)
-        joined = prepare.attach_submissions(batch, submissions, sizing).select(
+        joined = prepare.attach_submissions(batch, submissions, sizing,
+                                            story_bytes=story_bytes).select(
             "id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
             F.col("author_flair_text").alias("states"), "body")
         _write_batch(prepare.project_scored(predictor(joined)), scored_root, batch_id)
@@ -179,6 +182,7 @@ def stream_rate_totals(
     flagged_root = os.path.join(table_root, "flagged")
     counted_root = os.path.join(table_root, "counted")
     totals_root = os.path.join(table_root, "totals")
+    story_bytes = measured_bytes(prepare.story_columns(submissions))
     no_ids = spark.createDataFrame([], "id string")
     no_counts = spark.createDataFrame([], "id string, key string, p double, n double")
 
@@ -191,7 +195,8 @@ def stream_rate_totals(
         newly_flagged = batch_flagged.join(before, "id", "left_anti")
 
         joined = prepare.attach_submissions(
-            batch.join(ever_flagged, "id", "left_anti"), submissions, sizing
+            batch.join(ever_flagged, "id", "left_anti"), submissions, sizing,
+            story_bytes=story_bytes,
         ).select("id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
                  F.col("author_flair_text").alias("states"), "body")
         counted = keyer(predictor(joined)).select(

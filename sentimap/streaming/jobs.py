@@ -206,7 +206,7 @@ def stream_rate_totals(
 
         retracted = _read_before(spark, counted_root, batch_id, no_counts).join(
             newly_flagged, "id", "left_semi")
-        last = _latest_totals(spark, totals_root, batch_id)
+        last = _previous_totals(spark, totals_root, batch_id)
         deltas = (
             last.select("key", "sum_p", "sum_n", "rows")
             .unionByName(spark.read.parquet(_batch_folder(counted_root, batch_id)).select(
@@ -227,6 +227,18 @@ def stream_rate_totals(
     return read_rates(spark, table_root)
 
 
+def _previous_totals(spark: SparkSession, totals_root: str, batch_id: int) -> DataFrame:
+    """Totals after the batch before ``batch_id``: batch ids run without gaps and every batch
+    writes its totals, so that is the folder of ``batch_id - 1`` (none before the first)."""
+    empty = spark.createDataFrame([], "key string, sum_p double, sum_n double, rows bigint")
+    if batch_id == 0:
+        return empty
+    try:
+        return spark.read.parquet(_batch_folder(totals_root, batch_id - 1))
+    except AnalysisException:
+        return empty
+
+
 def _latest_totals(spark: SparkSession, totals_root: str, before: int | None) -> DataFrame:
     empty = spark.createDataFrame([], "key string, sum_p double, sum_n double, rows bigint")
     try:

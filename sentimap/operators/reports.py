@@ -118,3 +118,30 @@ def state_shades(
         shade_intensity(F.col("Positive"), *positive_range).alias("positive_shade"),
         shade_intensity(F.col("Negative"), *negative_range).alias("negative_shade"),
     )
+
+
+# Grouping ids of the three sets in :func:`title_day_state_rates`: the bit of every grouping
+# column left out of a set is 1, in the order (title, date, states).
+_SET_IDS = {"title": 3, "date": 5, "state": 6}
+
+
+def title_day_state_rates(scored: DataFrame, tz: str = "UTC",
+                          allowed: Sequence[str] = US_STATES_AND_DC) -> DataFrame:
+    """All three rate reports from one pass over ``scored``: ``report, group_value, positp,
+    negatp`` with ``report`` 'title', 'date' or 'state'.
+
+    One grouping-sets aggregate reads the scored table once and combines map-side, where three
+    separate reports would read it three times.  State groups are kept for US states and DC.
+    """
+    keyed = scored.select("title", epoch_day(F.col("created_utc"), tz).alias("date"), "states",
+                          F.col("p_pred").cast("double").alias("p"),
+                          F.col("n_pred").cast("double").alias("n"))
+    sets = keyed.groupingSets([["title"], ["date"], ["states"]], "title", "date", "states").agg(
+        F.avg("p").alias("positp"), F.avg("n").alias("negatp"), F.grouping_id().alias("gid"))
+    gid = F.col("gid")
+    report = (F.when(gid == _SET_IDS["title"], F.lit("title"))
+              .when(gid == _SET_IDS["date"], F.lit("date")).otherwise(F.lit("state")))
+    value = (F.when(gid == _SET_IDS["title"], F.col("title"))
+             .when(gid == _SET_IDS["date"], F.col("date")).otherwise(F.col("states")))
+    out = sets.select(report.alias("report"), value.alias("group_value"), "positp", "negatp")
+    return out.filter((F.col("report") != "state") | F.col("group_value").isin(list(allowed)))

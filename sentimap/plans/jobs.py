@@ -207,9 +207,17 @@ _REPORT_KEYS = {"title": "title", "date": "date", "state": "states"}
 def write_rate_reports(spark: SparkSession, scored: DataFrame, folder: str,
                        tz: str = "UTC") -> DataFrame:
     """Write the title, day and state reports as CSV with headers under ``folder`` and read them
-    back typed.  Returns ``report, group_value, positp, negatp``."""
-    for name, df in rate_reports(scored, tz).items():
-        files.write_report(df, os.path.join(folder, name))
+    back typed.  Returns ``report, group_value, positp, negatp``.
+
+    The three reports come from one grouping-sets pass over ``scored``; the small combined
+    result is stored once and split into the three files.
+    """
+    combined = materialize(reports.title_day_state_rates(scored, tz), "rate-reports")
+    for name in REPORT_NAMES:
+        key = _REPORT_KEYS[name]
+        part = combined.filter(F.col("report") == name).select(
+            F.col("group_value").alias(key), "positp", "negatp")
+        files.write_report(part, os.path.join(folder, name))
     return read_rate_reports(spark, folder)
 
 

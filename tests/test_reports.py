@@ -102,3 +102,14 @@ def test_shade_intensity_clamps(spark):
     got = [r[0] for r in df.select(shade_intensity(F.col("r"), 0.3, 0.5)).collect()]
     assert got[:5] == pytest.approx([1.0, 1.0, 1 - 0.25 ** 0.5, 0.0, 0.0])
     assert got[5] is None
+
+
+def test_one_pass_reports_equal_separate_reports(scored):
+    combined = {(r["report"], r["group_value"]): (r["positp"], r["negatp"])
+                for r in reports.title_day_state_rates(scored).collect()}
+    separate = {}
+    for name, df in (("title", reports.rates_by_title(scored)),
+                     ("date", reports.rates_by_day(scored)),
+                     ("state", reports.rates_by_state(scored))):
+        separate.update({(name, r[0]): (r[1], r[2]) for r in df.collect()})
+    assert combined == separate

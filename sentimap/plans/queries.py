@@ -18,7 +18,7 @@ from ..functions import text as T
 from ..functions.keys import epoch_day, submission_key
 from ..operators import corpus, features, model, prepare
 from ..plans import jobs
-from ..plans import sql as reference_sql
+from ..plans import sql as query_sql
 from ..session import scratch_path
 from ..sources import files, tables
 
@@ -323,7 +323,7 @@ def stage_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Caller SQL run over the stored stages: labelled comments per story title.
-NAMED_STAGES_SQL = reference_sql.load("sql_over_named_stages")
+NAMED_STAGES_SQL = query_sql.load("sql_over_named_stages")
 
 
 def sql_over_named_stages(spark: SparkSession, folder: str, sql: str = NAMED_STAGES_SQL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Library queries against their reference SQL, run by DuckDB over the same tables."""
+"""Library queries against their SQL statements, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from sentimap.plans import queries
-from sentimap.plans import sql as reference_sql
+from sentimap.plans import sql as query_sql
 
 TABLES = ["comments", "submissions", "comment_labels", "map_shapes"]
 
@@ -32,9 +32,9 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_query_equals_reference_sql(spark, request, folder, name):
+@pytest.mark.parametrize("name", query_sql.names())
+def test_query_equals_its_sql(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     got = _bag(getattr(queries, name)(spark, path).collect())
-    want = _bag(_duck(path).execute(reference_sql.load(name)).fetchall())
+    want = _bag(_duck(path).execute(query_sql.load(name)).fetchall())
     assert got == want

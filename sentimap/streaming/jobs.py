@@ -9,10 +9,10 @@ loses nor repeats a record.
 * :func:`stream_scored_comments` scores arriving comments with saved classifiers and appends
   them to a scored table; ids flagged as sarcastic quotes are kept in a side table, and
   :func:`read_scored` removes every version of such an id, however late its flag arrived.
-* :func:`stream_rate_totals` keeps a rate table (per day, per state, ...) current.  Every
-  micro-batch adds the contributions of new eligible rows and retracts the earlier
-  contributions of ids that the batch flags for the first time.  No watermark is used: late
-  rows, however old, still count.
+* :func:`stream_rate_totals` keeps a rate table (per day, per state, ...) current.  New eligible
+  rows count at once; a stream-stream join of counted rows with the flagged ids retracts every
+  counted row of a flagged id, whichever arrives first.  No watermark is used: late rows,
+  however old, still count, and a late flag still removes earlier rows of its id.
 
 Batch outputs are written to ``batch_id=<n>`` folders with overwrite, so a micro-batch that is
 replayed after a failure rewrites exactly its own output: the tables stay exactly-once.  The
@@ -24,12 +24,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
-from ..functions.keys import epoch_day
+from ..functions.keys import epoch_day, submission_key
 from ..operators import corpus, model, prepare
 from ..operators.joins import JoinSizing, measured_bytes
 
@@ -78,17 +78,6 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_folder(root, batch_id))
 
 
-def _read_before(spark: SparkSession, root: str, batch_id: int, empty: DataFrame) -> DataFrame:
-    """Rows of all batches before ``batch_id`` (``empty`` when nothing was written yet)."""
-    try:
-        stored = spark.read.parquet(root)
-    except AnalysisException:
-        return empty
-    if "batch_id" not in stored.columns:
-        return empty
-    return stored.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def _flagged_ids(batch: DataFrame, mode: str) -> DataFrame:
     return batch.filter(prepare.exclusion_flag(F.col("body"), mode)).select("id").distinct()
 
@@ -150,15 +139,63 @@ def read_scored(spark: SparkSession, table_root: str) -> DataFrame:
 
 # --- rate totals ------------------------------------------------------------------------------
 
+RateKey = Callable[[DataFrame], Column]
+
+
+def day_key(rows: DataFrame) -> Column:
+    """Rate key of a scored row: its UTC calendar day of posting."""
+    return epoch_day(F.col("created_utc"))
 
-def day_key(rows: DataFrame) -> DataFrame:
-    """Group rows by UTC calendar day of posting."""
-    return rows.withColumn("key", epoch_day(F.col("created_utc")))
 
+def state_key(rows: DataFrame) -> Column:
+    """Rate key of a scored row: its flair when that is a US state or DC, else none."""
+    return F.when(F.col("states").isin(prepare.US_STATES_AND_DC), F.col("states"))
 
-def state_key(rows: DataFrame) -> DataFrame:
-    """Group rows by flair, keeping only US states and DC."""
-    return prepare.keep_states(rows, "states").withColumn("key", F.col("states"))
+
+def rate_events(stream: DataFrame, submissions: DataFrame, predictor: Predictor,
+                keyer: RateKey, mode: str = "both", story_bytes: int | None = None,
+                sizing: JoinSizing | None = None) -> DataFrame:
+    """One event per arriving record and story it matches: ``id, flagged, key, p, n``.
+
+    Every record carries its exclusion flag, with or without a story; ``key`` (the rate group)
+    is set only where the record joined a story and the keyer gives a group, so only those
+    events count towards the rates.
+    """
+    sizing = sizing or JoinSizing()
+    stories = prepare.story_columns(submissions)
+    size = measured_bytes(stories) if story_bytes is None else story_bytes
+    side = F.broadcast(stories) if size <= sizing.broadcast_bytes else stories
+    joined = stream.join(side, submission_key(F.col("link_id")) == side["story_id"], "left")
+    rows = joined.select("id", "created_utc", "sub_score", F.col("score").alias("com_score"),
+                         "title", F.col("author_flair_text").alias("states"), "body", "story_id")
+    predicted = predictor(rows)
+    return predicted.select(
+        "id",
+        prepare.exclusion_flag(F.col("body"), mode).alias("flagged"),
+        F.when(F.col("story_id").isNotNull(), keyer(predicted)).cast("string").alias("key"),
+        F.col("p_pred").cast("double").alias("p"),
+        F.col("n_pred").cast("double").alias("n"),
+    )
+
+
+def rate_deltas(events: DataFrame) -> DataFrame:
+    """Changes to the rate totals: ``key, sum_p, sum_n, rows``.
+
+    Every counted event adds ``(key, p, n, 1)`` at once.  Every counted event of an id that is
+    flagged — before, with or after it — is also subtracted once: the counted events are joined
+    to the distinct flagged ids by a stream-stream join, whose state keeps both sides by id, so
+    a flag arriving late still meets all earlier events of its id.  Per micro-batch the work is
+    proportional to the batch, not to the history, and it all stays in the JVM.
+    """
+    counted = events.filter(F.col("key").isNotNull()).select("id", "key", "p", "n")
+    flags = events.filter(F.col("flagged")).select(F.col("id").alias("flagged_id")) \
+        .dropDuplicates(["flagged_id"])
+    retracted = counted.join(flags, counted["id"] == flags["flagged_id"], "inner").select(
+        "key", (-F.col("p")).alias("sum_p"), (-F.col("n")).alias("sum_n"),
+        F.lit(-1).cast("long").alias("rows"))
+    added = counted.select("key", F.col("p").alias("sum_p"), F.col("n").alias("sum_n"),
+                           F.lit(1).cast("long").alias("rows"))
+    return added.unionByName(retracted)
 
 
 def stream_rate_totals(
@@ -166,7 +203,7 @@ def stream_rate_totals(
     source: str,
     submissions: DataFrame,
     predictor: Predictor,
-    keyer: Callable[[DataFrame], DataFrame],
+    keyer: RateKey,
     table_root: str,
     checkpoint: str,
     mode: str = "both",
@@ -176,53 +213,21 @@ def stream_rate_totals(
     """Keep ``key, sum_p, sum_n, rows`` current over arriving comments; return the rates
     ``key, positp, negatp`` once the stream has caught up.
 
-    State lives in three batch-versioned tables under ``table_root``: ``flagged`` ids,
-    ``counted`` contributions ``(id, key, p, n)`` and the ``totals`` after each batch.
+    Each micro-batch's :func:`rate_deltas` are added to the totals of the batch before; the
+    totals are stored under ``table_root/totals`` as ``batch_id=<n>`` folders.
     """
-    flagged_root = os.path.join(table_root, "flagged")
-    counted_root = os.path.join(table_root, "counted")
     totals_root = os.path.join(table_root, "totals")
-    story_bytes = measured_bytes(prepare.story_columns(submissions))
-    no_ids = spark.createDataFrame([], "id string")
-    no_counts = spark.createDataFrame([], "id string, key string, p double, n double")
+    events = rate_events(comment_stream(spark, source, files_per_trigger), submissions,
+                         predictor, keyer, mode, sizing=sizing)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch_flagged = _flagged_ids(batch, mode)
-        _write_batch(batch_flagged, flagged_root, batch_id)
-        before = _read_before(spark, flagged_root, batch_id, no_ids).select("id").distinct()
-        ever_flagged = before.unionByName(batch_flagged).distinct()
-        newly_flagged = batch_flagged.join(before, "id", "left_anti")
-
-        joined = prepare.attach_submissions(
-            batch.join(ever_flagged, "id", "left_anti"), submissions, sizing,
-            story_bytes=story_bytes,
-        ).select("id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
-                 F.col("author_flair_text").alias("states"), "body")
-        counted = keyer(predictor(joined)).select(
-            "id", F.col("key").cast("string").alias("key"),
-            F.col("p_pred").cast("double").alias("p"), F.col("n_pred").cast("double").alias("n"))
-        _write_batch(counted, counted_root, batch_id)
-
-        retracted = _read_before(spark, counted_root, batch_id, no_counts).join(
-            newly_flagged, "id", "left_semi")
-        last = _previous_totals(spark, totals_root, batch_id)
-        deltas = (
-            last.select("key", "sum_p", "sum_n", "rows")
-            .unionByName(spark.read.parquet(_batch_folder(counted_root, batch_id)).select(
-                "key", F.col("p").alias("sum_p"), F.col("n").alias("sum_n"),
-                F.lit(1).cast("long").alias("rows")))
-            .unionByName(retracted.select(
-                "key", (-F.col("p")).alias("sum_p"), (-F.col("n")).alias("sum_n"),
-                F.lit(-1).cast("long").alias("rows")))
-        )
-        totals = deltas.groupBy("key").agg(
+        previous = _previous_totals(spark, totals_root, batch_id)
+        totals = previous.unionByName(batch).groupBy("key").agg(
             F.sum("sum_p").alias("sum_p"), F.sum("sum_n").alias("sum_n"),
             F.sum("rows").alias("rows")).filter(F.col("rows") > 0)
         _write_batch(totals, totals_root, batch_id)
-        batch.unpersist()
 
-    writer = comment_stream(spark, source, files_per_trigger).writeStream.foreachBatch(per_batch)
+    writer = rate_deltas(events).writeStream.outputMode("append").foreachBatch(per_batch)
     _run_until_caught_up(writer, checkpoint)
     return read_rates(spark, table_root)
 

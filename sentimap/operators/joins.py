@@ -9,7 +9,6 @@ ordinary shuffle join.  No group of rows is ever sent whole to one task.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,18 +66,22 @@ def measured_bytes(df: DataFrame) -> int:
 def hot_keys(df: DataFrame, key: Column, share: float) -> list:
     """Keys that hold at least ``share`` of ``df``'s rows.
 
-    At most ``1 / share`` keys can qualify, so only that many of the most frequent keys are
-    taken (a top-k whose per-task heaps are that small) and the list reaching the driver is
-    bounded.  The aggregate reads only the key and combines counts map-side.
+    Candidates come from Spark's frequent-items sketch, one pass with at most about
+    ``1 / share`` counters per task and no shuffle of the distinct keys; their exact counts are
+    then taken with a filter that keeps only candidate rows.  At most ``1 / share`` keys can
+    qualify, so the list reaching the driver is bounded.
     """
     total = df.count()
     if total == 0:
         return []
+    support = min(max(share, 1e-4), 1.0)
+    keyed = df.select(key.alias("k")).filter(F.col("k").isNotNull())
+    candidates = keyed.stat.freqItems(["k"], support).first()[0]
+    if not candidates:
+        return []
     threshold = max(1, int(share * total))
-    limit = max(1, math.ceil(1.0 / share))
-    counts = df.select(key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").count()
-    top = counts.filter(F.col("count") >= threshold).orderBy(F.col("count").desc()).limit(limit)
-    return [r["k"] for r in top.collect()]
+    counts = keyed.filter(F.col("k").isin(list(candidates))).groupBy("k").count()
+    return [r["k"] for r in counts.filter(F.col("count") >= threshold).collect()]
 
 
 def sized_join(

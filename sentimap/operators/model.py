@@ -215,3 +215,14 @@ def save_models(spark: SparkSession, bundle: StanceBundle, path: str) -> None:
 def load_models(spark: SparkSession, path: str) -> StanceBundle:
     """Restore the classifier pair and vocabulary stored at ``path``."""
     return StanceBundle.load(spark, path)
+
+
+def bundle_predictor(bundle: StanceBundle, text_col: str = "body"):
+    """Predictor for :func:`~sentimap.operators.prepare.scored_eligible` and the streams: bags
+    each row's text and scores it with both classifiers of ``bundle``."""
+    from .corpus import bag_of_grams
+
+    def predict(rows: DataFrame) -> DataFrame:
+        return score_comments(bag_of_grams(rows, text_col), bundle)
+
+    return predict

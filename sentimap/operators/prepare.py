@@ -264,3 +264,21 @@ def training_set(features: DataFrame, labels: DataFrame,
     targets_df = binarize_labels(labels, targets).select(
         "Input_id", *[c for t in targets for c in (f"p{t}", f"n{t}")])
     return features.join(targets_df, features[key] == targets_df["Input_id"], "inner")
+
+
+def scored_eligible(comments: DataFrame, submissions: DataFrame, predictor,
+                    mode: str = "both", sizing: JoinSizing | None = None) -> DataFrame:
+    """The scored table: every comment joined to its stories, predicted, projected to the
+    scored shape, and only then rid of flagged ids.
+
+    ``predictor`` maps rows with a ``body`` to rows with ``p_pred`` and ``n_pred``.  Removing
+    flagged ids commutes with the story join, so it runs last: the id shuffle of the anti-join
+    then carries the narrow scored columns instead of the comment text.
+    """
+    rows = attach_submissions(
+        comments.select("id", "link_id", "body", "created_utc", "score", "author_flair_text"),
+        submissions, sizing, comments.select("link_id"),
+    ).select("id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
+             F.col("author_flair_text").alias("states"), "body")
+    scored = project_scored(predictor(rows))
+    return exclude_flagged(scored, mode, flagged_from=comments.select("id", "body"))

@@ -183,8 +183,9 @@ def daily_sentiment(comments: DataFrame, submissions: DataFrame, labels: DataFra
     """Train both classifiers on all labelled rows, score every eligible comment and report
     ``date, positp, negatp`` per calendar day."""
     bundle = fit_stance_bundle(comments, labels)
-    eligible = corpus.bag_of_grams(prepare.eligible_rows(comments, submissions, sizing=sizing))
-    return reports.rates_by_day(score_stage(eligible, bundle), tz)
+    scored = prepare.scored_eligible(comments, submissions, model.bundle_predictor(bundle),
+                                     sizing=sizing)
+    return reports.rates_by_day(scored, tz)
 
 
 # --- reports and charts -----------------------------------------------------------------------

@@ -277,8 +277,7 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "stance-bundle")
     bundle.save(spark, path)
     reloaded = model.StanceBundle.load(spark, path)
-    eligible = corpus.bag_of_grams(prepare.eligible_rows(comments, subs))
-    return jobs.score_stage(eligible, reloaded)
+    return prepare.scored_eligible(comments, subs, model.bundle_predictor(reloaded))
 
 
 def build_scoring_stage(spark: SparkSession, folder: str) -> DataFrame:

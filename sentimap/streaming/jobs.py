@@ -87,11 +87,7 @@ def _flagged_ids(batch: DataFrame, mode: str) -> DataFrame:
 
 def bundle_predictor(bundle: model.StanceBundle) -> Predictor:
     """Predictor adding ``p_pred, n_pred`` from a stored classifier pair (loaded once)."""
-
-    def predict(rows: DataFrame) -> DataFrame:
-        return model.score_comments(corpus.bag_of_grams(rows, "body"), bundle)
-
-    return predict
+    return model.bundle_predictor(bundle)
 
 
 def stream_scored_comments(

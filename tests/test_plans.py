@@ -71,3 +71,18 @@ def test_scoring_plan_has_no_shuffle_beyond_the_joins(spark, sf001):
     plan = _plan(rows)
     assert not any(node in plan for node in PYTHON_NODES)
     assert "SortMergeJoin" not in plan
+
+
+def test_exclusion_after_scoring_shuffles_no_text(spark, sf001):
+    def rule(rows):
+        return rows.withColumns({"p_pred": F.lit(1.0), "n_pred": F.lit(0.0)})
+
+    scored = prepare.scored_eligible(tables.comments(spark, sf001),
+                                     tables.submissions(spark, sf001), rule)
+    plan = _plan(scored)
+    tree = plan.split("\n\n")[0].splitlines()
+    anti = next(i for i, line in enumerate(tree) if "LeftAnti" in line)
+    left_child = tree[anti + 1].split("(")[-1].rstrip(")")
+    block = next(b for b in plan.split("\n\n") if b.startswith(f"({left_child}) "))
+    output = next(line for line in block.splitlines() if line.startswith("Output"))
+    assert "body" not in output and "p_pred" in output

@@ -156,3 +156,16 @@ def test_split_query_covers_labelled_rows(spark, sf001):
     train = parts.filter("part = 'train'").count()
     assert parts.filter("part NOT IN ('train', 'test')").count() == 0
     assert abs(train - n / 2) <= 2 * n ** 0.5 + 1
+
+
+def _length_rule(rows):
+    n = F.length("body")
+    return rows.withColumns({"p_pred": F.when(n % 2 == 0, 1.0).otherwise(0.0),
+                             "n_pred": F.when(n % 3 == 0, 1.0).otherwise(0.0)})
+
+
+def test_scoring_before_exclusion_equals_exclusion_first(spark, odd):
+    comments, stories = tables.comments(spark, odd), tables.submissions(spark, odd)
+    late = prepare.scored_eligible(comments, stories, _length_rule)
+    early = prepare.project_scored(_length_rule(prepare.eligible_rows(comments, stories)))
+    assert _pairs(late) == _pairs(early)

@@ -87,4 +87,5 @@ def test_exclusion_after_scoring_shuffles_no_text(spark, sf001):
     left_child = tree[anti + 1].split("(")[-1].rstrip(")")
     block = next(b for b in plan.split("\n\n") if b.startswith(f"({left_child}) "))
     output = next(line for line in block.splitlines() if line.startswith("Output"))
-    assert "body" not in output and "p_pred" in output
+    columns = [c.split(" AS ")[-1].split("#")[0] for c in output.split("[", 1)[1].split(", ")]
+    assert "body" not in columns and "p_pred" in columns

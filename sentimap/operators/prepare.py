@@ -113,13 +113,15 @@ def exclude_flagged(
 # --- joins ------------------------------------------------------------------------------------
 
 
-def labelled_comments(comments: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_comments(comments: DataFrame, labels: DataFrame,
+                      sizing: JoinSizing | None = None) -> DataFrame:
     """Pair each label row with each comment row whose ``id`` equals ``Input_id`` exactly.
 
     Repeats on either side multiply (k label rows and m comment rows of one id give k x m rows);
-    labels without a comment give nothing.  All columns of both sides are kept.
+    labels without a comment give nothing.  All columns of both sides are kept.  The label
+    sheet is measured and broadcast when small, so the comments are not shuffled.
     """
-    return comments.join(labels, comments["id"] == labels["Input_id"], "inner")
+    return sized_join(comments, labels, comments["id"], "Input_id", "inner", sizing)
 
 
 def story_columns(submissions: DataFrame) -> DataFrame:

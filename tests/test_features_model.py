@@ -142,3 +142,26 @@ def test_weight_table_scoring_matches_direct_sum(spark):
     assert got == Counter({("a", round(sig(-0.625), 12), 1.0): 2,
                            ("b", round(sig(-1.0), 12), 1.0): 1,
                            ("c", round(sig(-1.0), 12), 1.0): 1})
+
+
+def test_inventory_helpers(spark, sf001, tmp_path):
+    from sentimap.operators import prepare
+
+    comments, labels = tables.comments(spark, sf001), tables.labels(spark, sf001)
+    bags = jobs.labelled_bags(comments, labels, ["djt"]).select("id", "retrieved_on", "grams")
+    vocab = features.fit_vocabulary(bags)
+    vectors = features.vectorize(bags.dropDuplicates(["id", "retrieved_on"]), vocab)
+    train = prepare.training_set(vectors, labels)
+    versions = comments.dropDuplicates(["id", "retrieved_on"])
+    assert train.count() == labels.join(versions, versions["id"] == labels["Input_id"]).count()
+    rows = prepare.select_target(train, "pdjt", keep=["Input_id"])
+    assert rows.columns == ["Input_id", "label", "features"]
+    fitted = model.fit_classifier(rows)
+    pair = model.StanceBundle(features.vectorizer(features.vocabulary_terms(vocab)), fitted, fitted)
+    path = str(tmp_path / "pair")
+    model.save_models(spark, pair, path)
+    again = model.load_models(spark, path)
+    stage = jobs.labelled_bags(comments, labels, ["djt"])
+    a = model.score_comments(stage, pair).select("id", "p_prob").collect()
+    b = model.score_comments(stage, again).select("id", "p_prob").collect()
+    assert sorted(a) == sorted(b)

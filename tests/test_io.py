@@ -106,3 +106,25 @@ def test_clean_json_corpus(spark, tmp_path):
 def test_query_tables_names_views(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     assert files.query_tables(spark, "SELECT sum(x) AS s FROM nums", nums=a).first()["s"] == 3
+
+
+def test_report_without_header_reads_all_string(spark, tmp_path):
+    df = spark.createDataFrame([("2018-12-30", 0.5, 0.25)], "date string, positp double, "
+                               "negatp double")
+    path = str(tmp_path / "plain")
+    df.write.option("header", "false").csv(path)
+    back = files.read_report(spark, path, header=False)
+    assert [tuple(r) for r in back.collect()] == [("2018-12-30", "0.5", "0.25")]
+    single = str(tmp_path / "single")
+    files.consolidate_report(spark, path, single, header=False)
+    assert files.read_report(spark, single, header=False).count() == 1
+
+
+def test_partitioned_stage_prunes_folders(spark, tmp_path):
+    df = spark.createDataFrame([("a", "2018-12-30"), ("b", "2018-12-31")], "id string, day string")
+    path = str(tmp_path / "by_day")
+    files.write_stage(df, path, partition_by=["day"])
+    back = files.read_stage(spark, path).filter("day = '2018-12-31'")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert [r["id"] for r in back.collect()] == ["b"]

@@ -16,13 +16,13 @@ from .frequencies import document_frequencies
 from .hashing import mix, words
 
 _BITS = 20
-_SUBSETS = 16
+_SUBSETS = 24
 #: Factors that put the lexicon into another random order for each subset.
 _ORDERS = mix(np.arange(1, _SUBSETS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _NONE = "0000"
 
 
-def fit_lexicon(docs: DataFrame, text: str = "text", least: float = 0.002, most: float = 0.2) -> np.ndarray:
+def fit_lexicon(docs: DataFrame, text: str = "text", least: float = 0.0005, most: float = 0.2) -> np.ndarray:
     """Which hash buckets hold words that occur in a share of ``least`` to ``most`` of all texts.
 
     At most (different words per text) / ``least`` buckets can, whatever the size of the corpus.
@@ -39,14 +39,14 @@ def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     """Two hex digits for the level, then four for each subset on this level and on the next.
 
     A subset of level ``n`` has a ``2**-n``th of the lexicon.  The level follows the number of
-    lexicon words in the text, so that a subset has one or two of them, in short and long texts.
+    lexicon words in the text, so that a subset has about one of them, in short and long texts.
     A text without lexicon words gets level ``ff`` and one hash of all its words.
     """
     found = np.unique(words(text).hashes)
     terms = found[lexicon[(found & np.uint64((1 << _BITS) - 1)).astype(np.int64)]]
     if not len(terms):
         return f"ff{int(mix(found).sum()):016x}"
-    level = max(0, int(np.log2(len(terms))) - 1)
+    level = int(np.log2(len(terms)))
     draws = mix(terms * _ORDERS)
     out = [f"{level:02x}"]
     for n in (level, level + 1):

@@ -28,6 +28,7 @@ RULES = {
     "repeated_lines": ((0.0, 0.1), (0.3, 1.0)),
     "word_length": ((3.0, 8.0), (12.0, np.inf)),
     "digits": ((0.0, 0.1), (0.25, 1.0)),
+    "lone_marks": ((0.0, 0.05), (0.15, 1.0)),
 }
 _HASHED = 256
 _WIDTH = _HASHED + 16 * len(RULES)
@@ -52,9 +53,10 @@ def measures(text: str | None) -> np.ndarray | None:
     stretch = np.arange(len(hashes), dtype=np.uint64) // np.uint64(200)
     different = len(np.unique(mix(hashes + stretch)))
     lines = [x for x in text.split("\n") if x.strip()]
+    tokens = text.split()
     return np.array([symbols / len(text), capitals / len(text), different / len(hashes),
                      float((hashes[1:] == hashes[:-1]).sum()) / len(hashes), 1 - len(set(lines)) / max(1, len(lines)),
-                     float((ends - starts).mean()), digits / len(text)])
+                     float((ends - starts).mean()), digits / len(text), sum(len(t) == 1 and not t.isalnum() for t in tokens) / max(1, len(tokens))])
 
 
 def votes(values: np.ndarray | None) -> str:
@@ -85,12 +87,11 @@ def features(text: str | None) -> np.ndarray:
 def estimate(patterns: list[str], counts: np.ndarray, steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probability of good text per vote pattern, and the accuracy of each heuristic.
 
-    Heuristics are taken to err independently given the true label.  The first guess is the
-    majority of the votes.  Counts are smoothed, so a heuristic is never trusted wholly.
+    Heuristics are taken to err independently given the true label.  The first guess is that two
+    votes for bad make a bad text, since each looks for another fault.  Counts are smoothed, so a heuristic is never trusted wholly.
     """
     table = np.array([["-0+".index(v) for v in p] for p in patterns]).reshape(len(patterns), -1)
-    balance = (table - 1).sum(axis=1)
-    good = 1 / (1 + np.exp(-balance.astype(float)))
+    good = 1 / (1 + np.exp(3 * ((table == 0).sum(axis=1) - 1.5)))
     for _ in range(steps):
         weights = np.stack([counts * (1 - good), counts * good])
         shares = np.stack([[np.bincount(column, w, minlength=3) + 1 for column in table.T] for w in weights])

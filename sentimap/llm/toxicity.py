@@ -1,7 +1,7 @@
 """Score toxicity with two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-Both models back off to the same counts: word frequencies of the whole corpus, and two more for any
-expression that either has seen, so a rare one says little.  A text is compared window by window, with log-likelihoods per word: one
+Both models back off to the same counts: word frequencies of the whole corpus, and a few more for
+any expression that either has seen, so a rare one says little.  A text is compared window by window, with log-likelihoods per word: one
 insult in a long document stands out as much as in a short one.
 """
 
@@ -21,9 +21,9 @@ from ..session import materialize
 from .frequencies import document_frequencies
 from .hashing import mix, words
 
-_DISCOUNT, _SHARED = 0.75, 2.0
+_DISCOUNT, _SHARED = 0.75, 5
 _BITS = 18
-_WINDOW = 12
+_WINDOW = 3
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -57,7 +57,10 @@ class ToxicityModel:
     weights: np.ndarray
 
     def features(self, text: str | None) -> tuple[float, float]:
-        """Largest log-likelihood ratio per word of any window, and that of the whole text."""
+        """Largest log-likelihood ratio per word of any window, and that of the whole text.
+
+        A word that occurs again adds nothing, as in training.
+        """
         hashes = words(text).hashes
         if not len(hashes):
             return 0.0, 0.0
@@ -65,8 +68,11 @@ class ToxicityModel:
         chance = self.chances[at]
         after = self.backoffs[at[:-1], None] * chance[1:] + self.pairs[_find(self.pair_keys, _pair(hashes[:-1], hashes[1:]))]
         sums = np.zeros(len(hashes) + 1)
-        ratios = np.log(np.concatenate([chance[:1], after]))
-        np.cumsum(ratios[:, 0] - ratios[:, 1], out=sums[1:])
+        logs = np.log(np.concatenate([chance[:1], after]))
+        ratios = np.zeros(len(hashes))
+        once = np.unique(hashes, return_index=True)[1]
+        ratios[once] = logs[once, 0] - logs[once, 1]
+        np.cumsum(ratios, out=sums[1:])
         width = min(_WINDOW, len(hashes))
         return float((sums[width:] - sums[:-width]).max() / _WINDOW), float(sums[-1] / len(hashes))
 
@@ -123,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     before = pairs.groupBy(F.col("second").alias("word")).agg(*(F.count_if(F.col(c) > 0).alias(c) for c in columns))
     after = pairs.groupBy(F.col("first").alias("word")).agg(F.count("*").alias("after"))
     table = before.join(after, "word", "full").fillna(0).filter("toxic + ordinary + after > 3").toPandas()
-    often = pairs.filter("toxic + ordinary > 2").toPandas()
+    often = pairs.filter(F.col("toxic") + F.col("ordinary") > _SHARED).toPandas()
     totals = pairs.agg(*(F.count_if(F.col(c) > 0).alias(c) for c in columns), F.count_distinct("second").alias("words")).first()
 
     buckets = document_frequencies(docs, text, _BITS).toPandas()

@@ -7,6 +7,8 @@ of windows and items pick candidates, and shared word shingles confirm them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,9 @@ from .hashing import mix, shingles, words
 _HASHES = 32
 _SMALLEST = 8
 _PIECE = 1 << 15
-#: Odd factors: each puts the shingle hashes into another order.
-_ORDERS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+#: Odd factors: each puts the lower half of the shingle hashes into another order.
+_ORDERS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
+_NUMBERS = np.arange(_HASHES, dtype=np.uint32)[:, None] * np.uint32(0x9E3779B9)
 
 
 def _size_class(count: int) -> int:
@@ -40,64 +43,85 @@ class ItemIndex:
         sizes = np.array([_size_class(len(x)) for x in self.items], np.int64)
         for size in np.unique(sizes):
             members = np.flatnonzero(sizes == size)
-            least = np.stack([(self.items[m] * _ORDERS).min(axis=1) for m in members])
-            keys = (least + np.arange(_HASHES, dtype=np.uint64)).ravel()
+            least = np.stack([(self.items[m].astype(np.uint32) * _ORDERS).min(axis=1) for m in members])
+            keys = (least + _NUMBERS.T).ravel()
             order = np.argsort(keys, kind="stable")
-            near = np.zeros(1 << 16, bool)
-            near[keys >> np.uint64(48)] = True
             low = np.zeros(1 << 20, bool)
-            low[keys & np.uint64((1 << 20) - 1)] = True
+            low[keys & np.uint32((1 << 20) - 1)] = True
             self.partitions[int(size)] = keys[order], np.repeat(members, _HASHES)[order], low
 
-    def candidates(self, text_shingles: np.ndarray) -> set[int]:
-        """Items that share a signature value with some window of the document."""
-        found: set[int] = set()
+    def candidates(self, parts: list[np.ndarray]) -> set[tuple[int, int]]:
+        """Number of a part and of an item that share a signature value in some window.
+
+        The shingles of all parts are laid out in one array, each part filled up to whole blocks.
+        """
+        longest = max(self.partitions) // 2
+        blocks = [-(-len(p) // longest) for p in parts]
+        owners = np.repeat(np.arange(len(parts)), blocks)
+        joined = np.repeat(np.array([p[-1] for p in parts]).astype(np.uint32), np.array(blocks) * longest)
+        at = 0
+        for part, count in zip(parts, blocks):
+            joined[at:at + len(part)] = part
+            at += count * longest
+        unit = min(self.partitions) // 2
+        turned = np.ascontiguousarray(joined.reshape(-1, unit).T)
+        least = turned[0] * _ORDERS
+        for row in turned[1:]:
+            np.minimum(least, row * _ORDERS, out=least)
+        found: set[tuple[int, int]] = set()
+        while True:
+            if 2 * unit in self.partitions:
+                places, items = self._look_up(2 * unit, least)
+                found.update(zip(owners[places * unit // longest].tolist(), items.tolist()))
+            if unit == longest:
+                return found
+            least = np.minimum(least[:, ::2], least[:, 1::2])
+            unit *= 2
+
+    def _look_up(self, size: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and the items they share a value with.
+
+        A window is three half-size blocks, so it holds any item of its class in one piece.
+        """
+        keys, members, low = self.partitions[size]
+        window = least + np.uint32(0)
+        np.minimum(window[:, :-1], least[:, 1:], out=window[:, :-1])
+        np.minimum(window[:, :-2], least[:, 2:], out=window[:, :-2])
+        window += _NUMBERS
+        order, places = np.nonzero(low[window & np.uint32((1 << 20) - 1)])
+        asked = window[order, places]
+        first, last = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
+        counts = last - first
+        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(places, counts), members[np.repeat(first, counts) + steps]
+
+    def search(self, texts: Iterable[str | None], threshold: float) -> Iterator[list[dict]]:
+        """For each text, ``item_id, containment`` of every item that has at least ``threshold`` of
+        its shingles in it.  Texts are searched together, up to ``_PIECE`` shingles at a time."""
+        waiting: list[np.ndarray] = []
+        for text in texts:
+            hashes = words(text).hashes
+            waiting.append(shingles(hashes, self.width) if len(hashes) >= self.width else hashes[:0])
+            if sum(map(len, waiting)) >= _PIECE:
+                yield from self._confirmed(waiting, threshold)
+                waiting = []
+        yield from self._confirmed(waiting, threshold)
+
+    def _confirmed(self, texts: list[np.ndarray], threshold: float) -> list[list[dict]]:
+        found: list[list[dict]] = [[] for _ in texts]
         if not self.partitions:
             return found
         overlap = 2 * max(self.partitions)
-        for at in range(0, len(text_shingles), _PIECE):
-            piece = text_shingles[at:at + _PIECE + overlap]
-            unit = min(self.partitions) // 2
-            blocks = -(-len(piece) // unit)
-            hashed = np.full((_HASHES, blocks * unit), np.iinfo(np.uint64).max, np.uint64)
-            np.multiply(piece, _ORDERS, out=hashed[:, :len(piece)])
-            least = hashed.reshape(_HASHES, blocks, unit).min(axis=2)
-            for size in range(max(self.partitions).bit_length()):
-                size = 1 << size
-                if size < 2 * unit:
-                    continue
-                while 2 * unit < size:
-                    if least.shape[1] % 2:
-                        least = np.concatenate([least, least[:, -1:]], axis=1)
-                    least = np.minimum(least[:, ::2], least[:, 1::2])
-                    unit *= 2
-                if size in self.partitions:
-                    found |= self._look_up(size, least)
-        return found
-
-    def _look_up(self, size: int, least: np.ndarray) -> set[int]:
-        """A window is three half-size blocks, so it holds any item of its class in one piece."""
-        keys, members, low = self.partitions[size]
-        window = least.copy()
-        window[:, :-1] = np.minimum(window[:, :-1], least[:, 1:])
-        window[:, :-2] = np.minimum(window[:, :-2], least[:, 2:])
-        asked = (window + np.arange(_HASHES, dtype=np.uint64)[:, None]).ravel()
-        asked = np.unique(asked[low[asked & np.uint64((1 << 20) - 1)]])
-        first, last = np.searchsorted(keys, asked, "left"), np.searchsorted(keys, asked, "right")
-        return {int(m) for a, b in zip(first, last) for m in members[a:b]}
-
-    def search(self, text: str | None, threshold: float) -> list[dict]:
-        """``item_id, containment`` of every item with at least ``threshold`` of its shingles in
-        the text."""
-        hashes = words(text).hashes
-        if len(hashes) < self.width:
-            return []
-        own = shingles(hashes, self.width)
-        found = []
-        for m in sorted(self.candidates(own)):
-            share = float(np.isin(self.items[m], own).mean())
+        pieces = [(n, own[at:at + _PIECE + overlap]) for n, own in enumerate(texts) for at in range(0, len(own), _PIECE)]
+        near: set[tuple[int, int]] = set()
+        for long in (False, True):
+            group = [p for p in pieces if (len(p[1]) >= _PIECE) == long]
+            for part in [[p] for p in group] if long else [group] if group else []:
+                near |= {(part[n][0], item) for n, item in self.candidates([p[1] for p in part])}
+        for n, item in sorted(near):
+            share = float(np.isin(self.items[item], texts[n]).mean())
             if share >= threshold:
-                found.append({"item_id": self.ids[m], "containment": share})
+                found[n].append({"item_id": self.ids[item], "containment": share})
         return found
 
 
@@ -123,7 +147,7 @@ def leaks(items: DataFrame, text: Column, threshold: float = 0.8, item_id: str =
 def _searcher(index, threshold: float):
     @F.pandas_udf("array<struct<item_id:bigint,containment:double>>")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([index.value.search(t, threshold) for t in texts], dtype=object)
+        return pd.Series([*index.value.search(texts, threshold)], dtype=object)
 
     return search
 

@@ -129,10 +129,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = materialize(source.mapInPandas(_sign, "doc_id long, c1 long, c2 long, bands array<long>"), "signatures")
     distinct = materialize(signed.groupBy("c1", "c2").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
                            .withColumn("root", F.col("id")), "distinct-texts")
+    known = distinct.filter(F.col("id").isNotNull())
+    bands = known.select("id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("band")
+    bands = materialize(bands.join(shared, "band"), "shared-bands")
     state, links, tested, texts, turn = distinct, None, None, None, 0
     while True:
         flip = F.lit(turn * 0x5851F42D4C957F2D & (1 << 62) - 1)
-        members = state.filter(F.col("id").isNotNull()).select("id", "root", F.explode("bands").alias("band"))
+        members = bands.join(state.select("id", "root"), "id")
         pivots = (members.groupBy("band")
                   .agg(F.min(F.col("id").bitwiseXOR(flip)).alias("p"), F.min("root").alias("lo"), F.max("root").alias("hi"))
                   .filter("lo < hi").select("band", F.col("p").bitwiseXOR(flip).alias("pivot")))

@@ -99,10 +99,10 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id",
                     source: str = "source") -> DataFrame:
     """The mix itself: each document as often as the mix takes its words, with all columns.
 
-    A document of which the mix takes under half is left out.  Rows with the same id share their
+    A document of which the mix takes under half, or that has no words, is left out.  Rows with the same id share their
     number of repeats.
     """
     repeats = (mix_sources(docs, weights, doc_id, text, source).groupBy(F.col("doc_id").alias("__id"))
-               .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__times")).filter("__times > 0"))
+               .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("__times")).filter("__times > 0"))
     return (docs.join(repeats, F.col(doc_id).eqNullSafe(F.col("__id")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns))

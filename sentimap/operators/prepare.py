@@ -225,7 +225,7 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
 
 def assign_split(df: DataFrame, weights: Sequence[float] = (0.5, 0.5),
                  names: Sequence[str] = ("train", "test"), seed: int = 0,
-                 key: Sequence[str] = ("Input_id", "retrieved_on"),
+                 key: Sequence[str] = ("Input_id",),
                  out: str = "part") -> DataFrame:
     """Add a ``part`` column naming the split of each row; splits are disjoint and complete."""
     if len(weights) != len(names):
@@ -243,7 +243,7 @@ def assign_split(df: DataFrame, weights: Sequence[float] = (0.5, 0.5),
 
 
 def split_rows(df: DataFrame, weights: Sequence[float] = (0.5, 0.5), seed: int = 0,
-               key: Sequence[str] = ("Input_id", "retrieved_on")) -> list[DataFrame]:
+               key: Sequence[str] = ("Input_id",)) -> list[DataFrame]:
     """Disjoint, complete split of ``df`` by key-hash ranges, one DataFrame per weight."""
     names = [f"part{i}" for i in range(len(weights))]
     tagged = assign_split(df, weights, names, seed, key, out="__part")
@@ -269,18 +269,27 @@ def training_set(features: DataFrame, labels: DataFrame,
 
 
 def scored_eligible(comments: DataFrame, submissions: DataFrame, predictor,
-                    mode: str = "both", sizing: JoinSizing | None = None) -> DataFrame:
-    """The scored table: every comment joined to its stories, predicted, projected to the
+                    mode: str = "both", sizing: JoinSizing | None = None,
+                    extra: Sequence[str] = ()) -> DataFrame:
+    """The scored table: every comment predicted, joined to its stories, projected to the
     scored shape, and only then rid of flagged ids.
 
-    ``predictor`` maps rows with a ``body`` to rows with ``p_pred`` and ``n_pred``.  Removing
-    flagged ids commutes with the story join, so it runs last: the id shuffle of the anti-join
-    then carries the narrow scored columns instead of the comment text.
+    ``predictor`` maps rows with a ``body`` to rows with ``p_pred`` and ``n_pred``.  It runs right
+    after the scan, and the text is dropped there: neither the story join nor the removal of
+    flagged ids shuffles it.  ``extra`` names further columns to keep, such as ``story_id``.
     """
-    rows = attach_submissions(
-        comments.select("id", "link_id", "body", "created_utc", "score", "author_flair_text"),
-        submissions, sizing, comments.select("link_id"),
-    ).select("id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
-             F.col("author_flair_text").alias("states"), "body")
-    scored = project_scored(predictor(rows))
-    return exclude_flagged(scored, mode, flagged_from=comments.select("id", "body"))
+    predicted = predictor(comments.select("id", "link_id", "body", "created_utc", "score",
+                                          "author_flair_text")).drop("body")
+    rows = attach_submissions(predicted, submissions, sizing, comments.select("link_id")).select(
+        "id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
+        F.col("author_flair_text").alias("states"), F.col("p_pred").cast("double").alias("p_pred"),
+        F.col("n_pred").cast("double").alias("n_pred"), *extra)
+    return exclude_flagged(rows, mode,
+                           flagged_from=comments.select("id", "body"))
+
+
+def latest_versions(comments: DataFrame) -> DataFrame:
+    """One row per comment id: its record with the greatest ``retrieved_on``, as stored."""
+    latest = comments.groupBy("id").agg(
+        F.max_by(F.struct(*comments.columns), "retrieved_on").alias("latest"))
+    return latest.select("latest.*")

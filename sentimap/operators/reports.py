@@ -59,6 +59,42 @@ def rates_by_state(scored: DataFrame, allowed: Sequence[str] = US_STATES_AND_DC)
     return _rates(keep_states(scored, "states", allowed), F.col("states"), "states")
 
 
+def rates_by_story(scored: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``story_id, title, positp, negatp`` per story; the title is that of its latest crawl.
+
+    ``scored`` needs a ``story_id``.  Stories that share a title stay apart.
+    """
+    titles = submissions.groupBy(F.col("id").alias("story_id")).agg(
+        F.max_by("title", "retrieved_on").alias("title"))
+    return _rates(scored, F.col("story_id"), "story_id").join(titles, "story_id").select(
+        "story_id", "title", "positp", "negatp")
+
+
+def rates_with_counts(scored: DataFrame, tz: str = "UTC",
+                      allowed: Sequence[str] = US_STATES_AND_DC) -> DataFrame:
+    """``report, group_value, positp, negatp, scored_rows, comments``: all reports in one pass.
+
+    ``comments`` counts different ids, so repeats and re-crawls don't make a thin group look
+    solid.  ``scored`` needs a ``story_id``; rows whose flair names no state are in no state.
+    """
+    groups = {"title": F.col("title"), "date": epoch_day(F.col("created_utc"), tz),
+              "state": F.col("states"), "story": F.col("story_id"),
+              "story_score": F.col("sub_score"), "comment_score": F.col("com_score")}
+    each = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("report"), value.cast("string").alias("group_value"))
+        for name, value in groups.items())))
+    rows = scored.select("id", "p_pred", "n_pred", each.alias("g")).select(
+        "g.*", "id", "p_pred", "n_pred").filter(
+        (F.col("report") != "state") | F.col("group_value").isin(list(allowed)))
+    per_id = rows.groupBy("report", "group_value", "id").agg(
+        F.sum(F.col("p_pred").cast("double")).alias("p"),
+        F.sum(F.col("n_pred").cast("double")).alias("n"), F.count("*").alias("rows"))
+    total = F.sum("rows")
+    return per_id.groupBy("report", "group_value").agg(
+        (F.sum("p") / total).alias("positp"), (F.sum("n") / total).alias("negatp"),
+        total.alias("scored_rows"), F.count("*").alias("comments"))
+
+
 def rates_by_submission_score(scored: DataFrame) -> DataFrame:
     """Chart input ``submission_score, Positive, Negative`` per exact story score."""
     return _rates(scored, F.col("sub_score"), "submission_score", ("Positive", "Negative"))

@@ -108,8 +108,7 @@ def train_stance_classifiers(
     model.  Returns ``polarity, train_rows, test_rows, test_auc``.
     """
     rows = prepare.assign_split(labelled_bags(comments, labels, [target]), seed=seed)
-    rows = materialize(rows.withColumn("fold", prepare.fold_column(("Input_id", "retrieved_on"),
-                                                                   folds, seed)))
+    rows = materialize(rows.withColumn("fold", prepare.fold_column(("Input_id",), folds, seed)))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
     vec = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))

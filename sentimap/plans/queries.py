@@ -240,7 +240,7 @@ def cross_validate_regularization(spark: SparkSession, folder: str,
     polarity, with the chosen penalty marked: ``polarity, reg_param, mean_auc, chosen``."""
     rows = prepare.assign_split(
         jobs.labelled_bags(_comments(spark, folder), tables.labels(spark, folder), ["djt"]))
-    rows = rows.withColumn("fold", prepare.fold_column(("Input_id", "retrieved_on"), 2))
+    rows = rows.withColumn("fold", prepare.fold_column(("Input_id",), 2))
     train = jobs.materialize(rows.filter(F.col("part") == "train"))
     vec = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))
     vectors = jobs.materialize(features.with_features(train, vec))
@@ -334,3 +334,8 @@ def sql_over_named_stages(spark: SparkSession, folder: str, sql: str = NAMED_STA
         files.write_stage(tables.load_table(spark, folder, name), path)
         named[name] = files.read_stage(spark, path)
     return files.query_tables(spark, sql, **named)
+
+
+def latest_comment_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per comment id, its latest crawled record, with all columns."""
+    return prepare.latest_versions(_comments(spark, folder))

@@ -26,7 +26,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 from ..functions.keys import epoch_day, submission_key
@@ -111,11 +110,11 @@ def stream_scored_comments(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _write_batch(_flagged_ids(batch, mode), flagged_root, batch_id)
-        joined = prepare.attach_submissions(batch, submissions, sizing,
+        joined = prepare.attach_submissions(predictor(batch).drop("body"), submissions, sizing,
                                             story_bytes=story_bytes).select(
             "id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
-            F.col("author_flair_text").alias("states"), "body")
-        _write_batch(prepare.project_scored(predictor(joined)), scored_root, batch_id)
+            F.col("author_flair_text").alias("states"), "p_pred", "n_pred")
+        _write_batch(prepare.project_scored(joined), scored_root, batch_id)
         batch.unpersist()
 
     writer = comment_stream(spark, source, files_per_trigger).writeStream.foreachBatch(per_batch)
@@ -124,12 +123,12 @@ def stream_scored_comments(
 
 
 def read_scored(spark: SparkSession, table_root: str) -> DataFrame:
-    """The scored table without any row whose id was ever flagged."""
+    """The scored table without any row whose id was ever flagged.
+
+    Every micro-batch writes both tables, so a missing one is an error, not an empty table.
+    """
     scored = spark.read.parquet(os.path.join(table_root, "scored")).drop("batch_id")
-    try:
-        flagged = spark.read.parquet(os.path.join(table_root, "flagged")).select("id")
-    except AnalysisException:
-        return scored
+    flagged = spark.read.parquet(os.path.join(table_root, "flagged")).select("id")
     return scored.join(flagged, "id", "left_anti")
 
 
@@ -161,13 +160,13 @@ def rate_events(stream: DataFrame, submissions: DataFrame, predictor: Predictor,
     stories = prepare.story_columns(submissions)
     size = measured_bytes(stories) if story_bytes is None else story_bytes
     side = F.broadcast(stories) if size <= sizing.broadcast_bytes else stories
-    joined = stream.join(side, submission_key(F.col("link_id")) == side["story_id"], "left")
-    rows = joined.select("id", "created_utc", "sub_score", F.col("score").alias("com_score"),
-                         "title", F.col("author_flair_text").alias("states"), "body", "story_id")
-    predicted = predictor(rows)
+    scored = predictor(stream).withColumn("flagged", prepare.exclusion_flag(F.col("body"), mode))
+    joined = scored.drop("body").join(
+        side, submission_key(F.col("link_id")) == side["story_id"], "left")
+    predicted = joined.withColumnsRenamed({"score": "com_score", "author_flair_text": "states"})
     return predicted.select(
         "id",
-        prepare.exclusion_flag(F.col("body"), mode).alias("flagged"),
+        "flagged",
         F.when(F.col("story_id").isNotNull(), keyer(predicted)).cast("string").alias("key"),
         F.col("p_pred").cast("double").alias("p"),
         F.col("n_pred").cast("double").alias("n"),
@@ -228,36 +227,37 @@ def stream_rate_totals(
     return read_rates(spark, table_root)
 
 
+_TOTALS = "key string, sum_p double, sum_n double, rows bigint"
+
+
 def _previous_totals(spark: SparkSession, totals_root: str, batch_id: int) -> DataFrame:
-    """Totals after the batch before ``batch_id``: batch ids run without gaps and every batch
-    writes its totals, so that is the folder of ``batch_id - 1`` (none before the first)."""
-    empty = spark.createDataFrame([], "key string, sum_p double, sum_n double, rows bigint")
+    """Totals after the batch before ``batch_id``; there are none before the first.
+
+    Batch ids run without gaps and every batch writes its totals, empty ones too, so a missing
+    folder means lost totals and raises an error.
+    """
     if batch_id == 0:
-        return empty
-    try:
-        return spark.read.parquet(_batch_folder(totals_root, batch_id - 1))
-    except AnalysisException:
-        return empty
-
-
-def _latest_totals(spark: SparkSession, totals_root: str, before: int | None) -> DataFrame:
-    empty = spark.createDataFrame([], "key string, sum_p double, sum_n double, rows bigint")
-    try:
-        stored = spark.read.parquet(totals_root)
-    except AnalysisException:
-        return empty
-    if "batch_id" not in stored.columns:
-        return empty
-    if before is not None:
-        stored = stored.filter(F.col("batch_id") < before)
-    last = stored.agg(F.max("batch_id").alias("b")).first()["b"]
+        return spark.createDataFrame([], _TOTALS)
+    return spark.read.schema(_TOTALS).parquet(_batch_folder(totals_root, batch_id - 1))
+
+
+def _last_finished_batch(spark: SparkSession, root: str) -> int | None:
+    """The greatest batch number with a finished folder, found by name: a batch may have no rows."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "batch_id=*", "_SUCCESS"))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()),
+               default=None)
+
+
+def _latest_totals(spark: SparkSession, totals_root: str) -> DataFrame:
+    last = _last_finished_batch(spark, totals_root)
     if last is None:
-        return empty
-    return stored.filter(F.col("batch_id") == last).drop("batch_id")
+        return spark.createDataFrame([], _TOTALS)
+    return spark.read.schema(_TOTALS).parquet(_batch_folder(totals_root, last))
 
 
 def read_rates(spark: SparkSession, table_root: str) -> DataFrame:
     """Current rates ``key, positp, negatp`` from the latest totals of a rate stream."""
-    totals = _latest_totals(spark, os.path.join(table_root, "totals"), None)
+    totals = _latest_totals(spark, os.path.join(table_root, "totals"))
     return totals.select("key", (F.col("sum_p") / F.col("rows")).alias("positp"),
                          (F.col("sum_n") / F.col("rows")).alias("negatp"))

@@ -89,3 +89,18 @@ def test_exclusion_after_scoring_shuffles_no_text(spark, sf001):
     output = next(line for line in block.splitlines() if line.startswith("Output"))
     columns = [c.split(" AS ")[-1].split("#")[0] for c in output.split("[", 1)[1].split(", ")]
     assert "body" not in columns and "p_pred" in columns
+
+
+def test_story_join_shuffles_no_text(spark, odd):
+    def rule(rows):
+        return rows.withColumns({"p_pred": F.length("body") % 2, "n_pred": F.length("body") % 3})
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(prepare.scored_eligible(tables.comments(spark, odd), tables.submissions(spark, odd), rule,
+                                             sizing=JoinSizing(broadcast_bytes=0)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [b for b in plan.split("\n\n") if ") Exchange" in b.splitlines()[0]]
+    assert shuffles and not any("body#" in b for b in shuffles)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from sentimap.operators import reports
+from sentimap.operators import prepare, reports
 
 SCORED = "id string, created_utc long, sub_score long, com_score long, title string, " \
          "states string, p_pred double, n_pred double"
@@ -113,3 +113,28 @@ def test_one_pass_reports_equal_separate_reports(scored):
                      ("state", reports.rates_by_state(scored))):
         separate.update({(name, r[0]): (r[1], r[2]) for r in df.collect()})
     assert combined == separate
+
+
+def test_story_reports_and_counts(spark):
+    """The scored rows are made up for the test."""
+    scored = spark.createDataFrame(
+        [("a", 1538352000, 5, 1, "T", "Ohio", 1.0, 0.0, "s1"), ("a", 1538352000, 5, None, "T", "Ohio", 0.0, 0.0, "s1"),
+         ("b", 1538352000, 7, 1, "T", "Guam", 0.0, 1.0, "s2")],
+        "id string, created_utc long, sub_score long, com_score long, title string, states string, p_pred double, "
+        "n_pred double, story_id string")
+    stories = spark.createDataFrame([("s1", "old", 1), ("s1", "new", 2), ("s2", "T", 1), ("s3", "none", 1)],
+                                    "id string, title string, retrieved_on long")
+    assert {tuple(r) for r in reports.rates_by_story(scored, stories).collect()} == {
+        ("s1", "new", 0.5, 0.0), ("s2", "T", 0.0, 1.0)}
+    got = {(r["report"], r["group_value"]): tuple(r)[2:] for r in reports.rates_with_counts(scored).collect()}
+    assert got[("title", "T")] == (1 / 3, 1 / 3, 3, 2) and got[("story", "s1")] == (0.5, 0.0, 2, 1)
+    assert got[("comment_score", None)] == (0.0, 0.0, 1, 1) and [k[1] for k in got if k[0] == "state"] == ["Ohio"]
+
+
+def test_latest_versions_keep_whole_records(spark):
+    """The comment records are made up for the test."""
+    rows = [("a", "old", 5, 1), ("a", None, None, 2), ("a", None, None, 2), ("b", "only", 1, 1)]
+    df = spark.createDataFrame(rows, "id string, body string, score long, retrieved_on long")
+    once = prepare.latest_versions(df)
+    assert {tuple(r) for r in once.collect()} == {("a", None, None, 2), ("b", "only", 1, 1)}
+    assert prepare.latest_versions(once).exceptAll(once).isEmpty()

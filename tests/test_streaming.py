@@ -6,6 +6,7 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentimap import schemas
@@ -113,3 +114,30 @@ def test_clean_stream_appends_each_record_once(spark, tmp_path):
     assert got.count() == len(FIRST) + len(SECOND)
     ids = Counter(r["id"] for r in got.collect())
     assert ids["c6"] == 2 and ids["c1"] == 2
+
+
+def _records_arrive(spark, source, *rows):
+    """One made-up comment record per row of ``id, body``, as one arriving file."""
+    spark.createDataFrame([(i, "t3_s1", "t3_s1", body, 1538352000, 1, "a", None, 1538352001 + n)
+                           for n, (i, body) in enumerate(rows)], schemas.COMMENTS).coalesce(1).write.mode("append").parquet(source)
+
+
+def test_a_flag_can_empty_the_rates_and_lost_totals_are_an_error(spark, scratch):
+    source, root, progress = (os.path.join(scratch, x) for x in ("in", "rates", "progress"))
+    stories = spark.createDataFrame([("s1", "T", 1, 1, "a", 1, "d", 1)], schemas.SUBMISSIONS)
+
+    def ones(rows):
+        return rows.withColumns({"p_pred": F.lit(1.0), "n_pred": F.lit(0.0)})
+
+    def run():
+        return streams.stream_rate_totals(spark, source, stories, ones, streams.day_key, root, progress).collect()
+
+    _records_arrive(spark, source, ("c1", "plain"))
+    assert [tuple(r) for r in run()] == [("2018-10-01", 1.0, 0.0)]
+    _records_arrive(spark, source, ("c1", "&gt; quoted /s"))
+    assert run() == []
+    last = streams._last_finished_batch(spark, os.path.join(root, "totals"))
+    os.rename(os.path.join(root, "totals", f"batch_id={last}"), os.path.join(scratch, "elsewhere"))
+    _records_arrive(spark, source, ("c2", "plain"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        run()

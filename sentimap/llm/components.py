@@ -21,6 +21,13 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
             .select(F.greatest("v", "m").alias("a"), F.least("v", "m").alias("b")).distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has one link at most to a smaller one, which has none itself."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up"))))
+    loose = links.select(ends.alias("e")).groupBy("e.id").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("low"))
+    return loose.filter((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("low") == 0))).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root``: the smallest id reachable over ``links(a, b)``, for each id that is not the
     smallest itself.
@@ -29,10 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     the shared checkpoint folder, so a lost executor costs one step at most.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    state = None
     while True:
         links = materialize(_star(_star(links, large=True), large=False), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _settled(links):
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        state = now

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sentimap.llm import (contamination, hashing, imatch, language, licenses, mixing, near_duplicates, quality, queries,
                           secret_scan, sharding, toxicity)
+from sentimap.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -226,3 +227,11 @@ def test_held_out_rule_matches_crc(spark):
     import zlib
     rows = spark.range(100).select("id", queries.held_out(F.col("id")).alias("h")).collect()
     assert all(r["h"] == (zlib.crc32(str(r["id"]).encode()) % 4 == 2) for r in rows)
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)] + [(5, 229), (5, 5)]
+    got = components(spark.createDataFrame(chain + star, "a long, b long")).collect()
+    assert {(r["id"], r["root"]) for r in got} == {(i, 100) for i in range(101, 141)} | {(i, 5) for i in [7, *range(200, 230)]}
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()

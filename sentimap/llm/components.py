@@ -17,8 +17,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     moved = both.join(least, "u")
     moved = moved.filter(F.col("v") > F.col("u")) if large else moved.filter(F.col("v") != F.col("m")).unionByName(
         least.select("u", F.col("u").alias("v"), "m"))
-    return (moved.filter(F.col("v") != F.col("m"))
-            .select(F.greatest("v", "m").alias("a"), F.least("v", "m").alias("b")).distinct())
+    return moved.filter(F.col("v") != F.col("m")).select(F.greatest("v", "m").alias("a"), F.least("v", "m").alias("b"))
 
 
 def _settled(links: DataFrame) -> bool:
@@ -37,6 +36,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
     while True:
-        links = materialize(_star(_star(links, large=True), large=False), "components")
+        links = materialize(_star(_star(links, large=True), large=False).distinct(), "components")
         if _settled(links):
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))

@@ -25,6 +25,8 @@ _BANDS, _ROWS = 24, 5
 _VALUES = _BANDS * _ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _AT_ONCE = 200_000
+#: Pivots of a band in every round after the first.
+_PIVOTS = 8
 
 
 def bag(text: str | None, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -102,16 +104,47 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose texts are at least that similar."""
+    """The rows of ``pairs`` whose texts ``a, b`` are at least that similar."""
 
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         known = lru_cache(64)(bag)
-        return pd.Series([similarity(bag(x), known(y)) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([similarity(known(x), known(y)) for x, y in zip(a, b)], dtype=float)
 
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.filter(compare("text_a", "text_b") >= threshold).select("a", "b")
+    return both.filter(compare("text_a", "text_b") >= threshold).select(pairs.columns)
+
+
+def _pivots(members: DataFrame, turn: int) -> DataFrame:
+    """``band, main, pivots, done``: up to ``_PIVOTS`` members of each band with several classes.
+
+    ``main`` is the class of the first pivot, most likely the largest one of the band.  A band is
+    done if all its members are pivots.
+    """
+    flips = [F.lit((turn * _PIVOTS + n) * 0x5851F42D4C957F2D & (1 << 62) - 1) for n in range(_PIVOTS)]
+    nearest = [F.min(F.struct(F.col("id").bitwiseXOR(flip).alias("key"), "id", "root")) for flip in flips]
+    chosen = F.array_distinct(F.transform("nearest", lambda p: F.struct(p["id"].alias("id"), p["root"].alias("root"))))
+    return (members.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("size"), F.array(*nearest).alias("nearest"))
+            .filter("lo < hi").select("band", F.col("nearest")[0]["root"].alias("main"), "size", chosen.alias("pivots"))
+            .select("band", "main", "pivots", (F.size("pivots") == F.col("size")).alias("done")))
+
+
+def _untested(members: DataFrame, pivots: DataFrame, tested: DataFrame) -> DataFrame:
+    """``a, b, root_a, root_b``: members of bands with the pivots of other classes.
+
+    Members of a band's main class only take part as pivots, so a few texts that stand apart don't
+    meet all members of a large class.  A text has at most one row per band, and its pivots are
+    put together before they become pairs.
+    """
+    apart = (members.join(pivots, "band").filter(F.col("root") != F.col("main"))
+             .groupBy("id", "root").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots"))
+             .select("id", "root", F.explode(F.filter("pivots", lambda p: p["root"] != F.col("root"))).alias("p")))
+    swap = F.col("id") < F.col("p.id")
+    return (apart.select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"),
+                         F.when(swap, F.col("p.root")).otherwise(F.col("root")).alias("root_a"),
+                         F.when(swap, F.col("root")).otherwise(F.col("p.root")).alias("root_b"))
+            .dropDuplicates(["a", "b"]).join(tested, ["a", "b"], "left_anti"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -121,46 +154,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts always are, also NULL, empty and wordless ones; a text of under five words is one
     shingle.  Copies are grouped before anything else, so they cost one signature row each.
 
-    Within a band, every member is compared with one pivot instead of with every other member.
-    Members that are still apart from their pivot's class meet another pivot in the next round,
-    until a round links nothing more.
+    Within a band, every member is compared with the smallest id instead of with every other
+    member.  Members of bands that still hold several classes meet other pivots in the next
+    round, until a round links nothing more.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = materialize(source.mapInPandas(_sign, "doc_id long, c1 long, c2 long, bands array<long>"), "signatures")
-    distinct = materialize(signed.groupBy("c1", "c2").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-                           .withColumn("root", F.col("id")), "distinct-texts")
-    known = distinct.filter(F.col("id").isNotNull())
-    bands = known.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("band")
-    bands = materialize(bands.join(shared, "band"), "shared-bands")
-    state, links, tested, texts, turn = distinct, None, None, None, 0
+    distinct = materialize(signed.groupBy("c1", "c2").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
+    bands = distinct.filter(F.col("id").isNotNull()).select("id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    bands = materialize(bands.join(shared.select("band", "least"), "band"), "shared-bands")
+    wanted = bands.select("id").distinct()
+    texts = materialize(source.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    pairs = materialize(bands.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct(), "candidate-pairs")
+    roots = components(materialize(_verified(pairs, texts, threshold), "links"))
+    tested, open_bands, turn = pairs, bands, 0
     while True:
-        flip = F.lit(turn * 0x5851F42D4C957F2D & (1 << 62) - 1)
-        members = bands.join(state.select("id", "root"), "id")
-        pivots = (members.groupBy("band")
-                  .agg(F.min(F.col("id").bitwiseXOR(flip)).alias("p"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-                  .filter("lo < hi").select("band", F.col("p").bitwiseXOR(flip).alias("pivot")))
-        pairs = (members.join(pivots, "band").filter(F.col("id") != F.col("pivot"))
-                 .select(F.col("id").alias("a"), F.col("pivot").alias("b"), "root").distinct())
-        if turn:
-            roots = state.select(F.col("id").alias("b"), F.col("root").alias("other"))
-            pairs = (pairs.join(roots, "b").filter(F.col("root") != F.col("other"))
-                     .join(tested, ["a", "b"], "left_anti").join(tested.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-        pairs = materialize(pairs.select("a", "b"), "candidate-pairs")
-        if texts is None:
-            wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-            texts = materialize(source.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
-                                .dropDuplicates(["id"]), "candidate-texts")
-        new = materialize(_verified(pairs, texts, threshold), "links")
-        if new.isEmpty():
+        members = open_bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        pivots = materialize(_pivots(members, turn), "pivots")
+        pairs = materialize(_untested(members, pivots, tested), "candidate-pairs")
+        links = materialize(_verified(pairs, texts, threshold), "links")
+        if links.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        tested = pairs if tested is None else tested.union(pairs)
-        state = materialize(distinct.drop("root").join(components(links), "id", "left")
-                            .withColumn("root", F.coalesce("root", "id")), "classes")
+        merged = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        moved = merged.select(F.col("id").alias("root"), F.col("root").alias("to"))
+        roots = materialize(roots.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")).union(merged), "classes")
+        tested = tested.union(pairs.select("a", "b"))
+        open_bands = bands.join(pivots.filter("not done"), "band", "left_semi")
         turn += 1
-    return (signed.select("doc_id", "c1", "c2").join(state.select("c1", "c2", F.col("root").alias("class_id")), ["c1", "c2"])
-            .select("doc_id", "class_id"))
+    classes = distinct.join(roots, "id", "left").select("c1", "c2", F.coalesce("root", "id").alias("class_id"))
+    return signed.select("doc_id", "c1", "c2").join(classes, ["c1", "c2"]).select("doc_id", "class_id")
 
 
 def keep_one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -13,9 +13,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach, and Spark registers
-    it as the checkpoint folder at start-up.  Only when it is unset, as in a local session, is a
-    fresh folder made and registered, so ``checkpoint()`` and the stage files of later calls
-    land in one place.
+    it as the checkpoint folder at start-up.  When it is unset, a local session gets a fresh
+    folder, registered so that ``checkpoint()`` and the stage files of later calls land in one
+    place.  A cluster gets an error, because its executors don't share the driver's disk.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return folder
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sentimap-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -9,7 +9,8 @@ Parquet, so later jobs resume from them with column pruning and predicate pushdo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from .. import schemas
 
@@ -28,9 +29,24 @@ CSV_TEXT_OPTIONS = {
 NULL_ON_READ = "\u0000"
 
 
+def _read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON lines under a declared schema; a broken line or a wrong type fails the job.
+
+    Crawls write whole numbers as ``7``, ``"7"`` or ``7.0``, so integer columns are read as text
+    and cast; text that is no number fails too.
+    """
+    whole = {f.name for f in schema if isinstance(f.dataType, (IntegerType, LongType))}
+    raw = StructType([StructField(f.name, StringType() if f.name in whole else f.dataType)
+                      for f in schema])
+    rows = spark.read.schema(raw).option("mode", "FAILFAST").json(path)
+    return rows.select([
+        F.col(f.name).cast("decimal(38,6)").cast(f.dataType).alias(f.name) if f.name in whole
+        else F.col(f.name) for f in schema])
+
+
 def read_comments(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Comment records, one JSON object per line, under a declared schema."""
-    return spark.read.schema(schema or schemas.COMMENTS).option("mode", "PERMISSIVE").json(path)
+    return _read_records(spark, path, schema or schemas.COMMENTS)
 
 
 def read_submissions(
@@ -40,7 +56,7 @@ def read_submissions(
 
     bzip2 input stays splittable, so a large story dump is still read by many tasks.
     """
-    return spark.read.schema(schema or schemas.SUBMISSIONS).json(path)
+    return _read_records(spark, path, schema or schemas.SUBMISSIONS)
 
 
 def read_labels(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -12,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sentimap import schemas
 from sentimap.plans import jobs
+from sentimap.session import checkpoint_root
 from sentimap.sources import files, tables
 
 
@@ -36,6 +38,29 @@ def test_story_records_compressed(spark, odd, tmp_path):
     assert _bag(files.read_submissions(spark, path)) == _bag(src)
 
 
+def test_whole_numbers_in_any_notation(spark, tmp_path):
+    # Made-up records.
+    (tmp_path / "c.json").write_text(
+        '{"id": "a", "created_utc": "1483228800", "score": 1.0}\n'
+        '{"id": "b", "created_utc": 1483228800, "score": -3}\n{"id": "c", "score": null}\n')
+    rows = files.read_comments(spark, str(tmp_path)).select("id", "created_utc", "score").collect()
+    assert sorted(map(tuple, rows)) == [("a", 1483228800, 1), ("b", 1483228800, -3), ("c", None, None)]
+
+
+@pytest.mark.parametrize("line", ['{"id": "a", "score": 1', '{"id": "a", "score": "many"}'])
+def test_broken_records_fail(spark, tmp_path, line):
+    # Made-up records that are broken on purpose.
+    (tmp_path / "c.json").write_text('{"id": "b", "score": 2}\n' + line + "\n")
+    with pytest.raises(Exception, match="MALFORMED|CAST_INVALID_INPUT"):
+        files.read_comments(spark, str(tmp_path)).collect()
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getConf=dict)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context))
+
+
 def test_label_sheet_keeps_ids_and_codes(spark, odd, tmp_path):
     src = tables.labels(spark, odd)
     path = str(tmp_path / "labels")

@@ -12,7 +12,8 @@ loses nor repeats a record.
 * :func:`stream_rate_totals` keeps a rate table (per day, per state, ...) current.  New eligible
   rows count at once; a stream-stream join of counted rows with the flagged ids retracts every
   counted row of a flagged id, whichever arrives first.  No watermark is used: late rows,
-  however old, still count, and a late flag still removes earlier rows of its id.
+  however old, still count, and a late flag still removes earlier rows of its id.  The state
+  grows with the comments seen, so it is kept in RocksDB on the executors' disks.
 
 Batch outputs are written to ``batch_id=<n>`` folders with overwrite, so a micro-batch that is
 replayed after a failure rewrites exactly its own output: the tables stay exactly-once.  The
@@ -22,7 +23,8 @@ static story table is measured once per run, not once per micro-batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,20 @@ def _run_until_caught_up(writer, checkpoint: str, path: str | None = None) -> No
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, not in the executors' memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 # --- cleaned grams ----------------------------------------------------------------------------
 
 
@@ -223,7 +239,8 @@ def stream_rate_totals(
         _write_batch(totals, totals_root, batch_id)
 
     writer = rate_deltas(events).writeStream.outputMode("append").foreachBatch(per_batch)
-    _run_until_caught_up(writer, checkpoint)
+    with _state_on_disk(spark):
+        _run_until_caught_up(writer, checkpoint)
     return read_rates(spark, table_root)
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sentimap.operators import features, model
@@ -165,3 +167,63 @@ def test_inventory_helpers(spark, sf001, tmp_path):
     a = model.score_comments(stage, pair).select("id", "p_prob").collect()
     b = model.score_comments(stage, again).select("id", "p_prob").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_tuning_picks_the_penalty_with_the_best_folds_and_refits(spark):
+    # The first feature tells the classes apart, the second is noise.
+    rows = [(float(i % 2), i // 2 % 2, Vectors.dense([i % 2 + i % 7 / 10, i % 5])) for i in range(80)]
+    train = spark.createDataFrame(rows, ["label", "fold", "features"]).withColumn("fold", F.col("fold").cast("int"))
+    grid = (0.01, 1000.0)
+    tuned = model.tune_classifier(train, grid=grid, folds=2, fold_col="fold")
+    by_hand = []
+    for reg in grid:
+        aucs = []
+        for fold in (0, 1):
+            fitted = model.fit_classifier(train.filter(F.col("fold") != fold), reg=reg)
+            scored = model.probabilities(train.filter(F.col("fold") == fold), fitted, "c").collect()
+            aucs.append(_rank_auc([r["label"] for r in scored], [r["c_prob"] for r in scored]))
+        by_hand.append(sum(aucs) / 2)
+    assert tuned.avgMetrics == pytest.approx(by_hand, abs=1e-6)
+    best = grid[max((0, 1), key=lambda i: by_hand[i])]
+    refitted = model.fit_classifier(train, reg=best)
+    assert tuned.bestModel.coefficients.toArray() == pytest.approx(refitted.coefficients.toArray(), abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def scored_by_hand(spark, sf001):
+    """A classifier pair, and every eligible comment scored with its coefficients in plain Python."""
+    comments, labels = tables.comments(spark, sf001), tables.labels(spark, sf001)
+    bundle = jobs.fit_stance_bundle(comments, labels)
+    terms = {t: i for i, t in enumerate(bundle.vocabulary.vocabulary)}
+    parts = [(m.intercept, m.coefficients.toArray(), limit) for m, limit in
+             ((bundle.positive, model.POSITIVE_THRESHOLD), (bundle.negative, model.NEGATIVE_THRESHOLD))]
+    stories = Counter(r["id"] for r in tables.submissions(spark, sf001).collect())
+    records = comments.collect()
+    flagged = {r["id"] for r in records if (b := r["body"] or "").startswith("&gt") and "/s" in b}
+    scored = []
+    for r in records:
+        if r["id"] not in flagged and stories[(r["link_id"] or "")[3:]]:
+            known = [terms[g] for g in set(text_rules.bag(r["body"])) if g in terms]
+            odds = [b + w[known].sum() for b, w, _ in parts]
+            preds = [float(1 / (1 + math.exp(-z)) > p[2]) for z, p in zip(odds, parts)]
+            scored += [(r["id"], r["created_utc"], *preds)] * stories[r["link_id"][3:]]
+    return bundle, scored
+
+
+def test_daily_rates_match_plain_scoring(spark, sf001, scored_by_hand, monkeypatch):
+    bundle, scored = scored_by_hand
+    monkeypatch.setattr(jobs, "fit_stance_bundle", lambda *_: bundle)
+    days = {}
+    for _, seconds, p, n in scored:
+        days.setdefault(str(date(1970, 1, 1) + timedelta(seconds // 86400)), []).append((p, n))
+    got = {r["date"]: (r["positp"], r["negatp"]) for r in queries.daily_sentiment_end_to_end(spark, sf001).collect()}
+    assert got.keys() == days.keys()
+    for day, rows in days.items():
+        assert got[day] == pytest.approx([sum(x) / len(rows) for x in zip(*rows)], abs=1e-9)
+
+
+def test_reloaded_models_score_as_plain_scoring(spark, sf001, scored_by_hand, monkeypatch):
+    bundle, scored = scored_by_hand
+    monkeypatch.setattr(jobs, "fit_stance_bundle", lambda *_: bundle)
+    got = queries.model_save_reload(spark, sf001).select("id", "created_utc", "p_pred", "n_pred").collect()
+    assert Counter(map(tuple, got)) == Counter(scored)

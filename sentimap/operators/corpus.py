@@ -19,31 +19,26 @@ _PAIRS = "__pairs"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input comes from fewer files than slots.
+    """Deal the rows of a table scan to all task slots if Spark plans fewer partitions for it.
 
-    Text work is narrow and CPU-bound, so a source of a handful of small files (one row group
-    each) would leave most cores idle; its rows are dealt round-robin to every slot first.  A
-    large input spans many more files than slots and passes through unchanged, without a
-    shuffle, as does a stream, whose micro-batches Spark partitions itself.  The check reads
-    only the file listing, never the data.
+    Text work is narrow and CPU-bound, so a scan of few partitions would leave most cores idle.
+    A large table has more partitions than slots, however few its files are, and passes through
+    unchanged, without a shuffle, as does a stream.  Call this on a scan only: the partitions of
+    joined rows are known only once the join has run.
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def with_tokens(df: DataFrame, text_col: str = "body", out: str = "tokens",
-                balance: bool = True) -> DataFrame:
+def with_tokens(df: DataFrame, text_col: str = "body", out: str = "tokens") -> DataFrame:
     """Add the token array of ``text_col`` (empty for a NULL or empty text)."""
-    base = spread(df) if balance else df
-    return base.withColumn(out, T.tokenize(T.clean_text(F.col(text_col))))
+    return df.withColumn(out, T.tokenize(T.clean_text(F.col(text_col))))
 
 
-def _staged(df: DataFrame, text_col: str, balance: bool) -> DataFrame:
-    return (with_tokens(df, text_col, _TOKENS, balance)
+def _staged(df: DataFrame, text_col: str) -> DataFrame:
+    return (with_tokens(df, text_col, _TOKENS)
             .withColumn(_MARKED, T.breakers_as_null(F.col(_TOKENS)))
             .withColumn(_PAIRS, T.pairs_with_nulls(F.col(_MARKED))))
 
@@ -56,13 +51,12 @@ def _forms() -> dict:
     }
 
 
-def clean_corpus(df: DataFrame, text_col: str = "body", keep_tokens: bool = False,
-                 balance: bool = True) -> DataFrame:
+def clean_corpus(df: DataFrame, text_col: str = "body", keep_tokens: bool = False) -> DataFrame:
     """Add ``parsed``, ``unigrams``, ``bigrams`` and ``trigrams`` for every row of ``df``.
 
     A NULL text gives ``''`` and three empty arrays.  Nothing is dropped or deduplicated.
     """
-    out = _staged(df, text_col, balance).withColumns(
+    out = _staged(df, text_col).withColumns(
         {"parsed": T.parsed_text(F.col(_TOKENS)), **_forms()})
     out = out.drop(_MARKED, _PAIRS)
     if keep_tokens:
@@ -70,11 +64,10 @@ def clean_corpus(df: DataFrame, text_col: str = "body", keep_tokens: bool = Fals
     return out.drop(_TOKENS)
 
 
-def bag_of_grams(df: DataFrame, text_col: str = "body", out: str = "grams",
-                 balance: bool = True) -> DataFrame:
+def bag_of_grams(df: DataFrame, text_col: str = "body", out: str = "grams") -> DataFrame:
     """Add one flat bag per row: unigrams, then bigrams, then trigrams, duplicates kept."""
     forms = _forms()
-    return (_staged(df, text_col, balance)
+    return (_staged(df, text_col)
             .withColumn(out, T.bag_of_grams(forms["unigrams"], forms["bigrams"],
                                             forms["trigrams"]))
             .drop(_TOKENS, _MARKED, _PAIRS))

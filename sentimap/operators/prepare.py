@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import submission_key, unit_draw
-from .joins import JoinSizing, sized_join
+from ..session import materialize
+from .joins import JoinSizing, measured_bytes, sized_join
 
 # The 50 US state names and the District of Columbia, spelled as map regions and flairs are.
 US_STATES_AND_DC = [
@@ -97,17 +98,29 @@ def exclusion_flag(body: Column, mode: str = "both") -> Column:
 
 def exclude_flagged(
     comments: DataFrame, mode: str = "both", body: str = "body", key: str = "id",
-    flagged_from: DataFrame | None = None,
+    flagged_from: DataFrame | None = None, sizing: JoinSizing | None = None,
 ) -> DataFrame:
     """Remove every row whose id belongs to a flagged record; all versions of that id go.
 
-    The flagged ids are found in ``flagged_from`` (default: ``comments`` itself) and removed
-    with a left anti-join on the id, so ids need not be unique.  Adaptive execution broadcasts
-    the flagged side when it turns out small and shuffle-joins it otherwise.
+    Flagged rows go by a plain filter.  What remains are the unflagged versions of a flagged id.
+    Few ids have versions of both kinds; they are found by shuffling ids alone, stored, and
+    broadcast if their measured size allows it, so that the text of the comments stays in place.
+
+    Rows without a ``body``, such as scored ones, name in ``flagged_from`` the table that has the
+    texts; its flagged ids are then removed with an anti-join.  A NULL id is never flagged.
     """
-    source = comments if flagged_from is None else flagged_from
-    flagged = source.filter(exclusion_flag(F.col(body), mode)).select(F.col(key).alias("__fid"))
-    return comments.join(flagged, comments[key] == flagged["__fid"], "left_anti")
+    sizing = sizing or JoinSizing()
+    if flagged_from is not None:
+        flagged = flagged_from.filter(exclusion_flag(F.col(body), mode)).select(F.col(key).alias("__fid"))
+        return comments.join(flagged, comments[key] == flagged["__fid"], "left_anti")
+    flag = exclusion_flag(F.col(body), mode)
+    mixed = materialize(
+        comments.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("__fid"))
+        .agg(F.bool_or(flag).alias("some"), F.bool_and(flag).alias("all"))
+        .filter("some and not all").select("__fid"), "partly-flagged-ids")
+    small = measured_bytes(mixed) <= sizing.broadcast_bytes
+    kept = comments.filter(~flag | F.col(key).isNull())
+    return kept.join(F.broadcast(mixed) if small else mixed, kept[key] == mixed["__fid"], "left_anti")
 
 
 # --- joins ------------------------------------------------------------------------------------
@@ -166,7 +179,7 @@ def eligible_rows(
     retrieved_on, story_retrieved_on``.
     """
     kept = exclude_flagged(comments.select("id", "link_id", "body", "created_utc", "score",
-                                           "author_flair_text", "retrieved_on"), mode)
+                                           "author_flair_text", "retrieved_on"), mode, sizing=sizing)
     joined = attach_submissions(kept, submissions, sizing, comments.select("link_id"))
     return joined.select(
         "id",

@@ -8,7 +8,7 @@ recomputing, exactly as a scheduled pipeline would.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -155,7 +155,7 @@ def build_scoring_stage(
     The sample draw hashes the comment version ``(id, retrieved_on)``, so Catalyst applies it
     before the join and the text work: only the sampled tenth is ever tokenised.
     """
-    rows = prepare.eligible_rows(comments, submissions, sizing=sizing)
+    rows = prepare.eligible_rows(corpus.spread(comments), submissions, sizing=sizing)
     if fraction is not None:
         rows = prepare.sample_rows(rows, fraction, seed)
     staged = corpus.bag_of_grams(rows, "body").select(*prepare.SCORED_COLUMNS, "grams")
@@ -177,13 +177,18 @@ def score_stored_stage(spark: SparkSession, stage_path: str, models_path: str,
     return files.read_stage(spark, scored_path)
 
 
+def table_predictor(bundle: model.StanceBundle) -> Callable[[DataFrame], DataFrame]:
+    """Predictor for the rows of a table scan, which are dealt to all task slots first."""
+    predict = model.bundle_predictor(bundle)
+    return lambda rows: predict(corpus.spread(rows))
+
+
 def daily_sentiment(comments: DataFrame, submissions: DataFrame, labels: DataFrame,
                     tz: str = "UTC", sizing: JoinSizing | None = None) -> DataFrame:
     """Train both classifiers on all labelled rows, score every eligible comment and report
     ``date, positp, negatp`` per calendar day."""
     bundle = fit_stance_bundle(comments, labels)
-    scored = prepare.scored_eligible(comments, submissions, model.bundle_predictor(bundle),
-                                     sizing=sizing)
+    scored = prepare.scored_eligible(comments, submissions, table_predictor(bundle), sizing=sizing)
     return reports.rates_by_day(scored, tz)
 
 
@@ -284,7 +289,7 @@ def clean_json_corpus(spark: SparkSession, src: str, dst: str, field: str = "bod
     """Read comment records, clean ``field`` and store ``id, retrieved_on`` and the four text
     forms as space-joined strings at ``dst``; returns the stored table."""
     records = files.read_comments(spark, src)
-    cleaned = corpus.text_forms_as_strings(corpus.clean_corpus(records, field))
+    cleaned = corpus.text_forms_as_strings(corpus.clean_corpus(corpus.spread(records), field))
     out = cleaned.select("id", "retrieved_on", "parsed", "unigrams", "bigrams", "trigrams")
     files.write_stage(out, dst, "overwrite")
     return files.read_stage(spark, dst)
@@ -304,6 +309,7 @@ __all__ = [
     "read_rate_reports",
     "score_stage",
     "score_stored_stage",
+    "table_predictor",
     "train_stance_classifiers",
     "write_rate_reports",
 ]

@@ -42,38 +42,38 @@ def cleaned_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, tokens``: the token list of each cleaned body."""
-    return corpus.with_tokens(_comments(spark, folder)).select(*COMMENT_KEY, "tokens")
+    return corpus.with_tokens(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "tokens")
 
 
 def parsed_body_text(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, parsed``: tokens joined by single spaces."""
-    return corpus.clean_corpus(_comments(spark, folder)).select(*COMMENT_KEY, "parsed")
+    return corpus.clean_corpus(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "parsed")
 
 
 def body_unigrams(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, unigrams``."""
-    return corpus.clean_corpus(_comments(spark, folder)).select(*COMMENT_KEY, "unigrams")
+    return corpus.clean_corpus(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "unigrams")
 
 
 def body_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, bigrams``."""
-    return corpus.clean_corpus(_comments(spark, folder)).select(*COMMENT_KEY, "bigrams")
+    return corpus.clean_corpus(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "bigrams")
 
 
 def body_trigrams(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, trigrams``."""
-    return corpus.clean_corpus(_comments(spark, folder)).select(*COMMENT_KEY, "trigrams")
+    return corpus.clean_corpus(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "trigrams")
 
 
 def clean_comment_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, parsed, unigrams, bigrams, trigrams`` for every comment row."""
-    return corpus.clean_corpus(_comments(spark, folder)).select(
+    return corpus.clean_corpus(corpus.spread(_comments(spark, folder))).select(
         *COMMENT_KEY, "parsed", "unigrams", "bigrams", "trigrams")
 
 
 def bag_of_grams(spark: SparkSession, folder: str) -> DataFrame:
     """``id, retrieved_on, grams``: unigrams, bigrams and trigrams in one bag."""
-    return corpus.bag_of_grams(_comments(spark, folder)).select(*COMMENT_KEY, "grams")
+    return corpus.bag_of_grams(corpus.spread(_comments(spark, folder))).select(*COMMENT_KEY, "grams")
 
 
 # --- keys, days and flags ---------------------------------------------------------------------
@@ -277,7 +277,7 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "stance-bundle")
     bundle.save(spark, path)
     reloaded = model.StanceBundle.load(spark, path)
-    return prepare.scored_eligible(comments, subs, model.bundle_predictor(reloaded))
+    return prepare.scored_eligible(comments, subs, jobs.table_predictor(reloaded))
 
 
 def build_scoring_stage(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,13 @@ def test_exclusion_after_scoring_shuffles_no_text(spark, sf001):
     assert "body" not in columns and "p_pred" in columns
 
 
+def test_exclusion_shuffles_ids_alone(spark, odd):
+    for name in ("exclude_sarcastic_quotes", "exclude_sarcastic_or_quoted"):
+        plan = _plan(getattr(queries, name)(spark, odd))
+        assert "BroadcastHashJoin LeftAnti" in plan
+        assert not any("body#" in b for b in plan.split("\n\n") if ") Exchange" in b.splitlines()[0])
+
+
 def test_story_join_shuffles_no_text(spark, odd):
     def rule(rows):
         return rows.withColumns({"p_pred": F.length("body") % 2, "n_pred": F.length("body") % 3})

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import submission_key, unit_draw
 from ..session import materialize
-from .joins import JoinSizing, measured_bytes, sized_join
+from .joins import DEFAULT_BROADCAST_BYTES, JoinSizing, measured_bytes, sized_join
 
 # The 50 US state names and the District of Columbia, spelled as map regions and flairs are.
 US_STATES_AND_DC = [
@@ -224,16 +226,32 @@ def drop_regions(df: DataFrame, col: str = "name",
 
 # --- sampling and splits ----------------------------------------------------------------------
 
+# Equal rows are drawn in runs of this length, so that no array grows with their number.
+_COPIES_AT_ONCE = 1 << 16
+
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
                 key: Sequence[str] = ("id", "retrieved_on")) -> DataFrame:
-    """Bernoulli sample without replacement: each key kept with probability ``fraction``.
+    """Bernoulli sample without replacement: each row kept on its own with probability ``fraction``.
 
-    The draw is a salted hash of the key, so the sample repeats for a seed, does not depend
-    on partitioning, and is a filter Catalyst can push towards the scan.
+    Draws are salted hashes, so the sample repeats for a seed and does not depend on partitioning.
+    A row whose key occurs once is drawn by its key, with a filter that Catalyst pushes towards
+    the scan.  Keys that occur more often are found by a shuffle of keys alone; equal rows of
+    these are counted, and each copy is drawn by its number.
     """
-    draw = unit_draw(f"sample:{seed}", *[F.col(k) for k in key])
-    return df.filter(draw < F.lit(fraction))
+    counts = df.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).count().filter("count > 1").drop("count")
+    repeated = materialize(counts, "repeated-keys")
+    if measured_bytes(repeated) <= DEFAULT_BROADCAST_BYTES:
+        repeated = F.broadcast(repeated)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+    salt = f"sample:{seed}"
+    once = df.filter(unit_draw(salt, *map(F.col, key)) < F.lit(fraction)).join(repeated, same, "left_anti")
+    copies = df.join(repeated, same, "left_semi").groupBy(df.columns).agg(F.count("*").alias("__copies"))
+    first = F.explode(F.sequence(F.lit(0), F.col("__copies") - 1, F.lit(_COPIES_AT_ONCE)))
+    last = F.least(F.col("__first") + _COPIES_AT_ONCE, "__copies") - 1
+    drawn = F.filter(F.sequence("__first", last), lambda n: unit_draw(salt, *map(F.col, df.columns), n) < F.lit(fraction))
+    many = copies.withColumn("__first", first).withColumn("__copy", F.explode(drawn)).select(df.columns)
+    return once.unionByName(many)
 
 
 def assign_split(df: DataFrame, weights: Sequence[float] = (0.5, 0.5),

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -152,8 +152,8 @@ def build_scoring_stage(
     """Eligible comments (flagged ids removed, joined to stories), sampled, with their grams,
     stored at ``stage_path`` (overwriting) and read back.
 
-    The sample draw hashes the comment version ``(id, retrieved_on)``, so Catalyst applies it
-    before the join and the text work: only the sampled tenth is ever tokenised.
+    Rows are drawn before the text work, most of them at the scan: only the sampled tenth is ever
+    tokenised.
     """
     rows = prepare.eligible_rows(corpus.spread(comments), submissions, sizing=sizing)
     if fraction is not None:
@@ -266,8 +266,10 @@ def chart_inputs(spark: SparkSession, reports_folder: str, charts_folder: str) -
 def ingest_source_stages(spark: SparkSession, comments_path: str, submissions_path: str,
                          labels_path: str, stage_root: str) -> DataFrame:
     """Read the raw comments, stories and label sheet under their schemas and store each as a
-    Parquet stage (overwriting).  Returns ``source, rows`` with the number of records read,
-    which must equal the number stored."""
+    Parquet stage (overwriting).  Returns ``source, rows`` with the number of records read.
+
+    Rows are counted and their hashes summed while they are written.  The stored rows must give
+    the same count and sum, in whatever order they lie."""
     sources = {
         "comments": files.read_comments(spark, comments_path),
         "submissions": files.read_submissions(spark, submissions_path),
@@ -276,12 +278,14 @@ def ingest_source_stages(spark: SparkSession, comments_path: str, submissions_pa
     out = []
     for name, df in sources.items():
         path = os.path.join(stage_root, name)
-        files.write_stage(df, path, "overwrite")
-        read = df.count()
-        stored = files.read_stage(spark, path).count()
-        if read != stored:
-            raise RuntimeError(f"stage {name} holds {stored} rows, {read} were read")
-        out.append((name, int(stored)))
+        digest = [F.count("*").alias("rows"),
+                  F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("hashes")]
+        read = Observation(f"read-{name}")
+        files.write_stage(df.observe(read, *digest), path, "overwrite")
+        stored = files.read_stage(spark, path).agg(*digest).first().asDict()
+        if read.get != stored:
+            raise RuntimeError(f"stage {name} differs from its source: {stored} stored, {read.get} read")
+        out.append((name, stored["rows"]))
     return spark.createDataFrame(out, "source string, rows bigint")
 
 

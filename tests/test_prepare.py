@@ -80,6 +80,17 @@ def test_sample_is_bernoulli_repeatable_and_partition_free(spark):
     assert prepare.sample_rows(df, 0.1, seed=4).exceptAll(a).count() > 0
 
 
+def test_sample_draws_every_copy_on_its_own(spark):
+    rows = spark.range(70000).select(F.when(F.col("id") < 69000, "same").otherwise(F.col("id").cast("string")).alias("id"),
+                                     F.lit(None).cast("long").alias("retrieved_on"))
+    kept = Counter(r["id"] for r in prepare.sample_rows(rows, 0.1).collect())
+    same = kept.pop("same")
+    assert abs(same - 6900) <= 4 * (0.09 * 69000) ** 0.5 + 1
+    assert set(kept.values()) == {1} and abs(len(kept) - 100) <= 4 * 90 ** 0.5 + 1
+    again = Counter(r["id"] for r in prepare.sample_rows(rows.repartition(5), 0.1).collect())
+    assert again == kept + Counter(same=same)
+
+
 def test_split_is_disjoint_and_complete(spark):
     df = spark.range(5000).select(F.col("id").cast("string").alias("Input_id"),
                                   F.lit(1).cast("long").alias("retrieved_on"))

@@ -195,17 +195,6 @@ def daily_sentiment(comments: DataFrame, submissions: DataFrame, labels: DataFra
 # --- reports and charts -----------------------------------------------------------------------
 
 REPORT_NAMES = ("title", "date", "state")
-
-
-def rate_reports(scored: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
-    """The three rate reports of a scored table, keyed by report name."""
-    return {
-        "title": reports.rates_by_title(scored),
-        "date": reports.rates_by_day(scored, tz),
-        "state": reports.rates_by_state(scored),
-    }
-
-
 _REPORT_KEYS = {"title": "title", "date": "date", "state": "states"}
 
 
@@ -309,7 +298,6 @@ __all__ = [
     "ingest_source_stages",
     "labelled_bags",
     "materialize",
-    "rate_reports",
     "read_rate_reports",
     "score_stage",
     "score_stored_stage",

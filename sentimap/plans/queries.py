@@ -306,11 +306,11 @@ def daily_sentiment_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the bag-of-grams stage, replace it, check that fail-if-present mode refuses to
-    overwrite it, and return the stage as read back."""
+    """Store the bag-of-grams stage over an earlier one, check that fail-if-present mode refuses
+    to overwrite it, and return the stage as read back."""
     stage = bag_of_grams(spark, folder)
     path = scratch_path(spark, "grams-stage")
-    files.write_stage(stage, path, "overwrite")
+    files.write_stage(stage.limit(0), path, "overwrite")
     files.write_stage(stage, path, "overwrite")
     try:
         files.write_stage(stage, path, "error")

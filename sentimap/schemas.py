@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -65,31 +63,6 @@ SOURCES = {
     "map_shapes": MAP_SHAPES,
 }
 
-SCORED = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("created_utc", LongType()),
-        StructField("sub_score", LongType()),
-        StructField("com_score", LongType()),
-        StructField("title", StringType()),
-        StructField("states", StringType()),
-        StructField("p_pred", DoubleType()),
-        StructField("n_pred", DoubleType()),
-    ]
-)
-
-SCORING_STAGE = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("created_utc", LongType()),
-        StructField("sub_score", LongType()),
-        StructField("com_score", LongType()),
-        StructField("title", StringType()),
-        StructField("states", StringType()),
-        StructField("grams", ArrayType(StringType())),
-    ]
-)
-
 
 def rate_report(key: str, key_type=None) -> StructType:
     """Schema of a rate report keyed by one column."""
@@ -100,13 +73,3 @@ def rate_report(key: str, key_type=None) -> StructType:
             StructField("negatp", DoubleType()),
         ]
     )
-
-
-FLAGS = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("retrieved_on", LongType()),
-        StructField("sarcastic", BooleanType()),
-        StructField("quoted", BooleanType()),
-    ]
-)

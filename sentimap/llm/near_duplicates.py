@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -27,6 +27,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _AT_ONCE = 200_000
 #: Pivots of a band in every round after the first.
 _PIVOTS = 8
+#: Pivots go on as long as this share of their comparisons gives links.
+_WORTHWHILE = 0.01
+_BUCKETS = 1024
+#: Members of a band that one task compares with as many others.
+_BLOCK = 2000
 
 
 def bag(text: str | None, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +152,69 @@ def _untested(members: DataFrame, pivots: DataFrame, tested: DataFrame) -> DataF
             .dropDuplicates(["a", "b"]).join(tested, ["a", "b"], "left_anti"))
 
 
+def outline(own: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, int, int]:
+    """Weight of a bag in each of ``_BUCKETS`` hash buckets, up to 255, the weight above, and all."""
+    sums = np.bincount((own[0] & np.uint64(_BUCKETS - 1)).astype(np.int64), own[1], _BUCKETS).astype(np.int64)
+    low = np.minimum(sums, 255)
+    return low.astype(np.uint8).tobytes(), int((sums - low).sum()), int(sums.sum())
+
+
+def most_similar(x: tuple[np.ndarray, int, int], low: np.ndarray, above: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """What the similarity of outline ``x`` to each of the others can't exceed."""
+    common = np.minimum(x[0], low).sum(axis=1, dtype=np.int64) + np.minimum(x[1], above)
+    return common / np.maximum(1, x[2] + total - common)
+
+
+def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        low, above, total = zip(*(outline(bag(t)) for t in batch["text"])) if len(batch) else ((), (), ())
+        yield pd.DataFrame({"id": batch["id"], "low": low, "above": above, "total": total})
+
+
+def _remaining(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: all pairs of a band's members in different classes that can be similar enough.
+
+    One of the two is outside the largest class of the band.  Blocks of such members meet blocks
+    of all members, so a large band is shared out, and only pairs that may be links become rows.
+    """
+    classes = members.groupBy("band", "root").agg(F.count("*").alias("size"))
+    mixed = (classes.groupBy("band").agg(F.count("*").alias("classes"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("main"))
+             .filter("classes > 1").select("band", F.col("main.root").alias("main"), F.ceil(F.col("size") / _BLOCK).alias("columns"),
+                                           F.ceil((F.col("size") - F.col("main.size")) / _BLOCK).alias("lines")))
+    present = materialize(members.join(mixed, "band"), "mixed-bands")
+    outlines = (texts.join(present.select("id").distinct(), "id", "left_semi").select("id", "text")
+                .mapInPandas(_outlines, "id long, low binary, above long, total long"))
+    own = F.xxhash64("id")
+
+    def cells(rows: DataFrame, apart: bool) -> DataFrame:
+        mine, others = ("lines", "columns") if apart else ("columns", "lines")
+        block, other = F.pmod(own, F.col(mine)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))
+        return (rows.select("band", "id", "root", F.lit(apart).alias("apart"), block.alias(mine), other.alias(others))
+                .select("band", "lines", "columns", "apart", "id", "root"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((2, 0), np.int64)]
+        others = cell[~cell["apart"]]
+        low = np.frombuffer(b"".join(others["low"]), np.uint8).reshape(-1, _BUCKETS)
+        ids, roots, above, total = (others[c].to_numpy() for c in ("id", "root", "above", "total"))
+        for x in cell[cell["apart"]].itertuples():
+            near = np.flatnonzero((roots != x.root) & (np.minimum(total, x.total) >= threshold * np.maximum(total, x.total)))
+            bound = most_similar((np.frombuffer(x.low, np.uint8), x.above, x.total), low[near], above[near], total[near])
+            match = ids[near[bound >= threshold]]
+            found.append(np.stack([np.maximum(match, x.id), np.minimum(match, x.id)]))
+        return pd.DataFrame(dict(zip("ab", np.concatenate(found, axis=1))))
+
+    return (cells(present.filter("root != main"), True).union(cells(present, False)).join(outlines, "id")
+            .groupBy("band", "lines", "columns").applyInPandas(compare, "a long, b long").distinct())
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after the classes ``root_a, root_b`` of each link became one."""
+    merged = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = merged.select(F.col("id").alias("root"), F.col("root").alias("to"))
+    return materialize(roots.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")).union(merged), "classes")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id``: one row per row of ``docs``, with the smallest id of its class.
 
@@ -154,19 +222,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts always are, also NULL, empty and wordless ones; a text of under five words is one
     shingle.  Copies are grouped before anything else, so they cost one signature row each.
 
-    Within a band, every member is compared with the smallest id instead of with every other
-    member.  Members of bands that still hold several classes meet other pivots in the next
-    round, until a round links nothing more.
+    Within a band, every member is first compared with its hub, the member that shares the most
+    places in bands with others: the original of many copies that differ more among themselves.
+    Members of bands that still hold several classes then meet other pivots, as long as that links
+    many.  At last, all pairs between the classes of a band are compared: by an upper bound of
+    their similarity first, and by their texts if it reaches the threshold.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = materialize(source.mapInPandas(_sign, "doc_id long, c1 long, c2 long, bands array<long>"), "signatures")
     distinct = materialize(signed.groupBy("c1", "c2").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
     bands = distinct.filter(F.col("id").isNotNull()).select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    bands = materialize(bands.join(shared.select("band", "least"), "band"), "shared-bands")
+    shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("size")).filter("least < most")
+    reach = F.sum("size").over(Window.partitionBy("id"))
+    bands = materialize(bands.join(shared.select("band", "size"), "band").select("id", "band", reach.alias("reach")), "shared-bands")
+    hubs = bands.groupBy("band").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
     wanted = bands.select("id").distinct()
     texts = materialize(source.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    pairs = materialize(bands.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct(), "candidate-pairs")
+    pairs = materialize(bands.join(hubs, "band").filter("id != hub")
+                        .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "candidate-pairs")
     roots = components(materialize(_verified(pairs, texts, threshold), "links"))
     tested, open_bands, turn = pairs, bands, 0
     while True:
@@ -174,14 +247,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pivots = materialize(_pivots(members, turn), "pivots")
         pairs = materialize(_untested(members, pivots, tested), "candidate-pairs")
         links = materialize(_verified(pairs, texts, threshold), "links")
-        if links.isEmpty():
+        found = links.count()
+        if found:
+            roots = _merged(roots, links)
+        if found <= _WORTHWHILE * pairs.count():
             break
-        merged = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        moved = merged.select(F.col("id").alias("root"), F.col("root").alias("to"))
-        roots = materialize(roots.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")).union(merged), "classes")
         tested = tested.union(pairs.select("a", "b"))
         open_bands = bands.join(pivots.filter("not done"), "band", "left_semi")
         turn += 1
+    members = bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    rest = materialize(_remaining(members, texts, threshold), "remaining-pairs")
+    links = materialize(_verified(rest, texts, threshold), "links")
+    if not links.isEmpty():
+        roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(links))
     classes = distinct.join(roots, "id", "left").select("c1", "c2", F.coalesce("root", "id").alias("class_id"))
     return signed.select("doc_id", "c1", "c2").join(classes, ["c1", "c2"]).select("doc_id", "class_id")
 

@@ -84,6 +84,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_their_original_connects(spark):
+    """Every copy has two words changed, so it is near the original but not near other copies."""
+    base = prose(77, 100).split()
+    places = [(a, b) for a in range(4, 96) for b in range(a + 5, 96)]
+    texts = []
+    for n, (a, b) in enumerate(random.Random(1).sample(places, 500)):
+        texts.append(" ".join(f"changed{n}" if at in (a, b) else w for at, w in enumerate(base)))
+    flips = [n * 0x5851F42D4C957F2D & 511 for n in range(8)]
+    original = max(range(500), key=lambda i: min(i ^ f for f in flips))
+    texts.insert(original, " ".join(base))
+    got = near_duplicates.near_duplicates(table(spark, texts)).select("class_id").distinct().collect()
+    assert [r["class_id"] for r in got] == [0]
+
+
+def test_outlines_never_understate_similarity():
+    bags = [near_duplicates.bag(t) for t in (prose(1, 300), prose(1, 250), prose(2, 3000, "ab"), "a b c d e f " * 900, "a b c d e f " * 700)]
+    low, above, total = zip(*map(near_duplicates.outline, bags))
+    low = np.stack([np.frombuffer(x, np.uint8) for x in low])
+    for n, own in enumerate(bags):
+        bound = near_duplicates.most_similar((low[n], above[n], total[n]), low, np.array(above), np.array(total))
+        assert all(b >= near_duplicates.similarity(own, other) for b, other in zip(bound, bags)) and bound[n] == 1
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = near_duplicates.bag("a b c d e f g h " * 9), near_duplicates.bag("a b c d e f g h " * 5 + prose(5, 20))
     runs = []

@@ -59,18 +59,19 @@ class ToxicityModel:
     def features(self, text: str | None) -> tuple[float, float]:
         """Largest log-likelihood ratio per word of any window, and that of the whole text.
 
-        A word that occurs again adds nothing, as in training.
+        A pair of words that occurs again adds nothing, as in training.
         """
         hashes = words(text).hashes
         if not len(hashes):
             return 0.0, 0.0
         at = _find(self.word_keys, hashes)
         chance = self.chances[at]
-        after = self.backoffs[at[:-1], None] * chance[1:] + self.pairs[_find(self.pair_keys, _pair(hashes[:-1], hashes[1:]))]
+        pairs = _pair(np.append(np.uint64(0), hashes[:-1]), hashes)
+        after = self.backoffs[at[:-1], None] * chance[1:] + self.pairs[_find(self.pair_keys, pairs[1:])]
         sums = np.zeros(len(hashes) + 1)
         logs = np.log(np.concatenate([chance[:1], after]))
         ratios = np.zeros(len(hashes))
-        once = np.unique(hashes, return_index=True)[1]
+        once = np.unique(pairs, return_index=True)[1]
         ratios[once] = logs[once, 0] - logs[once, 1]
         np.cumsum(ratios, out=sums[1:])
         width = min(_WINDOW, len(hashes))

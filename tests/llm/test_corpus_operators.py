@@ -155,6 +155,15 @@ def test_toxicity_ranks_held_out_texts(spark):
     assert 0 <= none.score("zork") <= 1
 
 
+def test_insult_of_words_that_occurred_before():
+    """The insult is made up for the test; only the pair of its words is toxic."""
+    both = hashing.words("zork blarg").hashes
+    model = toxicity.ToxicityModel(np.sort(both), np.full((3, 2), 0.5), np.ones(3), toxicity._pair(both[:1], both[1:]),
+                                   np.array([[50.0, 0], [0, 0]]), np.array([-3.0, 3, 0]))
+    harmless = f"{prose(1, 500)} blarg {prose(2, 500)} zork {prose(3, 500)}"
+    assert model.score(harmless) < 0.1 < 0.5 < model.score(f"{harmless} zork blarg")
+
+
 def test_mix_reaches_targets(spark):
     texts = list(ODD[:7]) + [prose(i, 5 + i % 60) for i in range(500)]
     docs = table(spark, texts, ["b", "a", None, "b", "b", "b", "c"])

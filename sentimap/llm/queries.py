@@ -5,13 +5,14 @@ Each reads whole tables and gives one operator's result with the settings for pr
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from . import contamination, language, licenses, mixing, near_duplicates, quality, secret_scan, sharding, toxicity
+from . import contamination, language, licenses, mixing, near_duplicates, piece_tokens, quality, secret_scan, sharding, toxicity
 
 SHARDS = 40
 
@@ -107,3 +108,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"), count(lambda s: s["owners"] > 2).alias("n_copied"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document encoded and decoded.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = spark.sparkContext.broadcast(piece_tokens.PieceTokenizer(file))
+    found = load_table(spark, folder, "documents").select("doc_id", piece_tokens.encoded(tokenizer, F.col("text")).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"))

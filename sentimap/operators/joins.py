@@ -84,6 +84,23 @@ def hot_keys(df: DataFrame, key: Column, share: float) -> list:
     return [r["k"] for r in counts.filter(F.col("count") >= threshold).collect()]
 
 
+def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str, hot: list,
+                how: str = "inner", row: Column | None = None, parts: int = 32) -> DataFrame:
+    """Shuffle join that deals the rows of each ``hot`` key of ``big`` to ``parts`` tasks.
+
+    The matching rows of ``small`` go to each of these tasks.  ``row`` tells the rows of a key apart
+    and defaults to all columns.  Works on streams as well, where ``small`` is the static side.
+    """
+    if not hot:
+        return big.join(small, big_key == small[small_key], how)
+    own = F.pmod(F.xxhash64(*big.columns) if row is None else F.xxhash64(row), F.lit(parts)).cast("int")
+    dealt = big.withColumns({"__key": big_key, "__salt": F.when(big_key.isin(hot), own).otherwise(0)})
+    every = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    copies = small.withColumn("__copy", F.explode(every))
+    same = (F.col("__key") == copies[small_key]) & (F.col("__salt") == F.col("__copy"))
+    return dealt.join(copies, same, how).drop("__key", "__salt", "__copy")
+
+
 def sized_join(
     big: DataFrame,
     small: DataFrame,
@@ -99,6 +116,7 @@ def sized_join(
     * ``small`` measured under the broadcast limit: broadcast it, so ``big`` is never shuffled.
     * otherwise: hot keys of ``big`` join a broadcast of their (measured) matching rows of
       ``small``; all other keys take a shuffle join.  The two parts are unioned.
+    * if even these rows of ``small`` are too large to broadcast: hot keys are salted.
 
     ``key_source`` is a cheaper frame with the same key distribution, holding the key in a
     column ``key`` (for instance the raw table ``big`` was filtered from), so finding hot keys
@@ -122,7 +140,7 @@ def sized_join(
         return big.join(small, cond, how)
     hot_small = small.filter(F.col(small_key).isin(hot))
     if measured_bytes(hot_small) > sizing.hot_broadcast_bytes:
-        return big.join(small, cond, how)
+        return salted_join(big, small, big_key, small_key, hot, how)
     is_hot = big_key.isin(hot)
     hot_part = big.filter(is_hot).join(F.broadcast(hot_small), cond, how)
     cold_big = big.filter(~is_hot | big_key.isNull())

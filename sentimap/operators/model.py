@@ -13,6 +13,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
@@ -191,14 +192,15 @@ def score_with_weights(
     weights of the distinct grams in the bag of its ``text_col``, the probability is
     ``1 / (1 + e^-z)``, and the thresholds turn both probabilities into ``p_pred`` and
     ``n_pred``.  Rows sharing ``key`` (a comment version, whose body is fixed) share one bag.
-    Only the key and the text enter the text work; the other columns join back afterwards.
+    Only the key and the text enter the text work.  The other columns join back afterwards,
+    without the text, which the result doesn't have.
     """
     from .corpus import bag_of_grams
     from .features import weighted_sums
 
     bags = bag_of_grams(rows.select(*key, text_col), text_col, "__grams")
     sums = weighted_sums(bags, weights, key, "__grams", ("p_weight", "n_weight"))
-    joined = rows.join(sums, list(key), "left")
+    joined = rows.drop(text_col).join(sums, list(key), "left")
     p_z = F.lit(intercepts[0]) + F.coalesce(F.col("p_weight"), F.lit(0.0))
     n_z = F.lit(intercepts[1]) + F.coalesce(F.col("n_weight"), F.lit(0.0))
     return (joined.withColumns({"p_prob": sigmoid(p_z), "n_prob": sigmoid(n_z)})
@@ -207,6 +209,18 @@ def score_with_weights(
             .drop("p_weight", "n_weight"))
 
 
+def weight_table(spark: SparkSession, vectorizer: CountVectorizerModel,
+                 models: dict[str, LogisticRegressionModel | CrossValidatorModel]) -> DataFrame:
+    """``polarity, term, weight``: what each gram adds to the log-odds of each named classifier.
+
+    The row without a term holds the intercept.  There is one row per gram of the capped vocabulary.
+    """
+    parts = [pd.DataFrame({"polarity": name, "term": [None, *vectorizer.vocabulary],
+                           "weight": [_logistic(m).intercept, *_logistic(m).coefficients.toArray()]})
+             for name, m in models.items()]
+    return spark.createDataFrame(pd.concat(parts), "polarity string, term string, weight double")
+
+
 def save_models(spark: SparkSession, bundle: StanceBundle, path: str) -> None:
     """Overwrite the stored classifier pair and vocabulary at ``path``."""
     bundle.save(spark, path)

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import submission_key, unit_draw
+from ..functions.keys import epoch_day, submission_key, unit_draw
 from ..session import materialize
 from .joins import DEFAULT_BROADCAST_BYTES, JoinSizing, measured_bytes, sized_join
 
@@ -104,9 +104,10 @@ def exclude_flagged(
 ) -> DataFrame:
     """Remove every row whose id belongs to a flagged record; all versions of that id go.
 
-    Flagged rows go by a plain filter.  What remains are the unflagged versions of a flagged id.
-    Few ids have versions of both kinds; they are found by shuffling ids alone, stored, and
-    broadcast if their measured size allows it, so that the text of the comments stays in place.
+    Flagged rows go by a plain filter.  What remains are the unflagged versions of flagged ids, which
+    an anti-join on the distinct flagged ids removes.  If these are too many to broadcast, only
+    those that have unflagged versions are looked for, by ids alone.  So the text of the comments
+    stays in place unless even these are too many.
 
     Rows without a ``body``, such as scored ones, name in ``flagged_from`` the table that has the
     texts; its flagged ids are then removed with an anti-join.  A NULL id is never flagged.
@@ -116,13 +117,14 @@ def exclude_flagged(
         flagged = flagged_from.filter(exclusion_flag(F.col(body), mode)).select(F.col(key).alias("__fid"))
         return comments.join(flagged, comments[key] == flagged["__fid"], "left_anti")
     flag = exclusion_flag(F.col(body), mode)
-    mixed = materialize(
-        comments.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("__fid"))
-        .agg(F.bool_or(flag).alias("some"), F.bool_and(flag).alias("all"))
-        .filter("some and not all").select("__fid"), "partly-flagged-ids")
-    small = measured_bytes(mixed) <= sizing.broadcast_bytes
+    ids = F.col(key).alias("__fid")
     kept = comments.filter(~flag | F.col(key).isNull())
-    return kept.join(F.broadcast(mixed) if small else mixed, kept[key] == mixed["__fid"], "left_anti")
+    gone = materialize(comments.filter(flag & F.col(key).isNotNull()).select(ids).distinct(), "flagged-ids")
+    small = measured_bytes(gone) <= sizing.broadcast_bytes
+    if not small:
+        gone = materialize(gone.join(comments.filter(~flag).select(ids), "__fid", "left_semi"), "partly-flagged-ids")
+        small = measured_bytes(gone) <= sizing.broadcast_bytes
+    return kept.join(F.broadcast(gone) if small else gone, kept[key] == gone["__fid"], "left_anti")
 
 
 # --- joins ------------------------------------------------------------------------------------
@@ -239,7 +241,8 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
     the scan.  Keys that occur more often are found by a shuffle of keys alone; equal rows of
     these are counted, and each copy is drawn by its number.
     """
-    counts = df.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).count().filter("count > 1").drop("count")
+    keys = materialize(df.select(*[F.col(k).alias(f"__{k}") for k in key]), "row-keys")
+    counts = keys.groupBy(keys.columns).count().filter("count > 1").drop("count")
     repeated = materialize(counts, "repeated-keys")
     if measured_bytes(repeated) <= DEFAULT_BROADCAST_BYTES:
         repeated = F.broadcast(repeated)
@@ -307,10 +310,12 @@ def scored_eligible(comments: DataFrame, submissions: DataFrame, predictor,
 
     ``predictor`` maps rows with a ``body`` to rows with ``p_pred`` and ``n_pred``.  It runs right
     after the scan, and the text is dropped there: neither the story join nor the removal of
-    flagged ids shuffles it.  ``extra`` names further columns to keep, such as ``story_id``.
+    flagged ids shuffles it.  ``extra`` names further columns to keep, such as ``story_id`` or
+    ``author``.
     """
-    predicted = predictor(comments.select("id", "link_id", "body", "created_utc", "score",
-                                          "author_flair_text")).drop("body")
+    needed = ["id", "link_id", "body", "created_utc", "score", "author_flair_text", "retrieved_on"]
+    kept = [c for c in extra if c in comments.columns and c not in needed]
+    predicted = predictor(comments.select(*needed, *kept)).drop("body")
     rows = attach_submissions(predicted, submissions, sizing, comments.select("link_id")).select(
         "id", "created_utc", "sub_score", F.col("score").alias("com_score"), "title",
         F.col("author_flair_text").alias("states"), F.col("p_pred").cast("double").alias("p_pred"),
@@ -319,8 +324,41 @@ def scored_eligible(comments: DataFrame, submissions: DataFrame, predictor,
                            flagged_from=comments.select("id", "body"))
 
 
-def latest_versions(comments: DataFrame) -> DataFrame:
-    """One row per comment id: its record with the greatest ``retrieved_on``, as stored."""
-    latest = comments.groupBy("id").agg(
-        F.max_by(F.struct(*comments.columns), "retrieved_on").alias("latest"))
-    return latest.select("latest.*")
+def latest_versions(comments: DataFrame, sizing: JoinSizing | None = None) -> DataFrame:
+    """One row per comment id: its record with the greatest ``retrieved_on``, as stored.
+
+    Records equal in ``id`` and ``retrieved_on`` are copies.  Ids that occur more than once are found
+    on these two columns alone.  If they are few enough to broadcast, all other records stay where
+    they are, and only the latest copies of the repeated ids are shuffled.
+    """
+    sizing = sizing or JoinSizing()
+    repeated = materialize(
+        comments.groupBy(F.col("id").alias("__id")).agg(F.max("retrieved_on").alias("__latest"), F.count("*").alias("n"))
+        .filter("n > 1").drop("n"), "repeated-ids")
+    if measured_bytes(repeated) <= sizing.broadcast_bytes:
+        repeated = F.broadcast(repeated)
+    once = comments.join(repeated, F.col("id").eqNullSafe(F.col("__id")), "left_anti")
+    newest = F.col("id").eqNullSafe(F.col("__id")) & F.col("retrieved_on").eqNullSafe(F.col("__latest"))
+    last = comments.join(repeated, newest, "left_semi").dropDuplicates(["id"])
+    return once.unionByName(last)
+
+
+def author_stances(scored: DataFrame, missing: Sequence[str] = ("[deleted]",)) -> DataFrame:
+    """``author, month, stance``: whether an author's rows of a UTC month are more often positive or
+    negative, or ``even``.  Names in ``missing`` stand for no single person and are left out."""
+    balance = F.sum(F.col("p_pred") - F.col("n_pred"))
+    stance = F.when(balance > 0, "positive").when(balance < 0, "negative").otherwise("even")
+    month = F.substring(epoch_day(F.col("created_utc")), 1, 7)
+    return (scored.filter(~F.col("author").isin(list(missing)))
+            .groupBy("author", month.alias("month")).agg(stance.alias("stance")))
+
+
+def stance_changes(stances: DataFrame) -> DataFrame:
+    """``month, from_stance, to_stance, authors``: how authors moved from the month just before.
+
+    An author without rows in a month starts anew after it.
+    """
+    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    before = stances.select("author", following.alias("month"), F.col("stance").alias("from_stance"))
+    return (stances.withColumnRenamed("stance", "to_stance").join(before, ["author", "month"])
+            .groupBy("month", "from_stance", "to_stance").agg(F.count("*").alias("authors")))

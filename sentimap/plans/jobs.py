@@ -25,18 +25,20 @@ from ..sources import files
 
 
 def labelled_bags(comments: DataFrame, labels: DataFrame,
-                  targets: Sequence[str] = prepare.STANCE_TARGETS) -> DataFrame:
+                  targets: Sequence[str] = prepare.STANCE_TARGETS,
+                  extra: Sequence[str] = ()) -> DataFrame:
     """Training rows: label row x comment row pairs with the bag of grams and 0/1 targets.
 
-    Columns: ``Input_id, id, retrieved_on, grams, p<t>, n<t>`` for each target ``t``.
+    Columns: ``Input_id, id, retrieved_on, grams, p<t>, n<t>`` for each target ``t``, and the
+    ``extra`` columns of the comments.
     """
     pairs = prepare.labelled_comments(
-        comments.select("id", "body", "retrieved_on"), labels
+        comments.select("id", "body", "retrieved_on", *extra), labels
     )
     bagged = corpus.bag_of_grams(pairs, "body")
     binarized = prepare.binarize_labels(bagged, targets)
     target_cols = [c for t in targets for c in (f"p{t}", f"n{t}")]
-    return binarized.select("Input_id", "id", "retrieved_on", "grams", *target_cols)
+    return binarized.select("Input_id", "id", "retrieved_on", "grams", *target_cols, *extra)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -91,6 +93,48 @@ def fit_stance_bundle(comments: DataFrame, labels: DataFrame, target: str = "djt
 # --- training with a held-out half ------------------------------------------------------------
 
 
+@dataclass
+class HalfFit:
+    """Classifiers fitted on one half of the labelled rows, and what they say of the other half.
+
+    ``predictions`` holds the test rows with their 0/1 targets, ``p_prob`` and ``n_prob``.
+    """
+
+    bundle: model.StanceBundle
+    train_rows: int
+    test_rows: int
+    predictions: DataFrame
+
+
+def fit_on_half(comments: DataFrame, labels: DataFrame, target: str = "djt",
+                grid: Sequence[float] = (model.REG_PARAM,), folds: int = model.NUM_FOLDS,
+                seed: int = 0, extra: Sequence[str] = ()) -> HalfFit:
+    """Split labelled rows 50/50, tune each polarity by k-fold AUC on the train half and refit.
+
+    The vocabulary is fitted on the train half only, so the held-out half never informs the
+    model.  ``extra`` names comment columns that the predictions keep.
+    """
+    rows = prepare.assign_split(labelled_bags(comments, labels, [target], extra), seed=seed)
+    rows = materialize(rows.withColumn("fold", prepare.fold_column(("Input_id",), folds, seed)))
+    train = rows.filter(F.col("part") == "train")
+    test = rows.filter(F.col("part") == "test")
+    vec = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))
+    train_vec = materialize(features.with_features(train, vec))
+    thresholds = {f"p{target}": model.POSITIVE_THRESHOLD, f"n{target}": model.NEGATIVE_THRESHOLD}
+
+    def tune(column: str):
+        data = train_vec.withColumn("label", F.col(column).cast("double"))
+        return model.tune_classifier(data, grid=grid, folds=folds, fold_col="fold",
+                                     threshold=thresholds[column], seed=seed)
+
+    fitted = in_parallel(tune, list(thresholds))
+    bundle = model.StanceBundle(vec, *(fitted[column] for column in thresholds))
+    scored = model.score_comments(test, bundle).drop("grams", "fold", "part", "p_pred", "n_pred")
+    counts = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    return HalfFit(bundle, counts.get("train", 0), counts.get("test", 0),
+                   materialize(scored, "held-out-predictions"))
+
+
 def train_stance_classifiers(
     spark: SparkSession,
     comments: DataFrame,
@@ -101,38 +145,17 @@ def train_stance_classifiers(
     folds: int = model.NUM_FOLDS,
     seed: int = 0,
 ) -> DataFrame:
-    """Split labelled rows 50/50, tune each polarity by k-fold AUC on the train half, refit, and
-    store both classifiers with their vocabulary at ``models_path`` (overwriting).
+    """Fit both classifiers on half of the labelled rows (:func:`fit_on_half`) and store them with
+    their vocabulary at ``models_path`` (overwriting).
 
-    The vocabulary is fitted on the train half only, so the held-out half never informs the
-    model.  Returns ``polarity, train_rows, test_rows, test_auc``.
+    Returns ``polarity, train_rows, test_rows, test_auc``.
     """
-    rows = prepare.assign_split(labelled_bags(comments, labels, [target]), seed=seed)
-    rows = materialize(rows.withColumn("fold", prepare.fold_column(("Input_id",), folds, seed)))
-    train = rows.filter(F.col("part") == "train")
-    test = rows.filter(F.col("part") == "test")
-    vec = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))
-    train_vec = materialize(features.with_features(train, vec))
-    test_vec = features.with_features(test, vec)
-    counts = rows.groupBy("part").count().collect()
-    n = {r["part"]: r["count"] for r in counts}
-    columns = {"positive": f"p{target}", "negative": f"n{target}"}
-    thresholds = {"positive": model.POSITIVE_THRESHOLD, "negative": model.NEGATIVE_THRESHOLD}
-
-    def tune(polarity: str):
-        col = columns[polarity]
-        data = train_vec.withColumn("label", F.col(col).cast("double"))
-        cv = model.tune_classifier(data, grid=grid, folds=folds, fold_col="fold",
-                                   threshold=thresholds[polarity], seed=seed)
-        held = model.probabilities(test_vec.withColumn("label", F.col(col).cast("double")),
-                                   cv, "t")
-        return cv, model.evaluate_auc(held, "label", "t_prob")
-
-    fitted = in_parallel(tune, ["positive", "negative"])
-    summary = [(p, int(n.get("train", 0)), int(n.get("test", 0)), fitted[p][1])
-               for p in ("positive", "negative")]
-    bundle = model.StanceBundle(vec, fitted["positive"][0], fitted["negative"][0])
-    bundle.save(spark, models_path)
+    with session.own_stages(spark):
+        half = fit_on_half(comments, labels, target, grid, folds, seed)
+        half.bundle.save(spark, models_path)
+        summary = [(polarity, half.train_rows, half.test_rows,
+                    model.evaluate_auc(half.predictions, f"{sign}{target}", f"{sign}_prob"))
+                   for polarity, sign in (("positive", "p"), ("negative", "n"))]
     return spark.createDataFrame(
         summary, "polarity string, train_rows bigint, test_rows bigint, test_auc double"
     )
@@ -155,12 +178,14 @@ def build_scoring_stage(
     Rows are drawn before the text work, most of them at the scan: only the sampled tenth is ever
     tokenised.
     """
-    rows = prepare.eligible_rows(comments, submissions, sizing=sizing)
-    if fraction is not None:
-        rows = prepare.sample_rows(rows, fraction, seed)
-    staged = corpus.bag_of_grams(rows, "body").select(*prepare.SCORED_COLUMNS, "grams")
-    files.write_stage(staged, stage_path, "overwrite")
-    return files.read_stage(staged.sparkSession, stage_path)
+    spark = comments.sparkSession
+    with session.own_stages(spark):
+        rows = prepare.eligible_rows(comments, submissions, sizing=sizing)
+        if fraction is not None:
+            rows = prepare.sample_rows(rows, fraction, seed)
+        staged = corpus.bag_of_grams(rows, "body").select(*prepare.SCORED_COLUMNS, "grams")
+        files.write_stage(staged, stage_path, "overwrite")
+    return files.read_stage(spark, stage_path)
 
 
 def score_stage(stage: DataFrame, bundle: model.StanceBundle) -> DataFrame:
@@ -189,7 +214,7 @@ def daily_sentiment(comments: DataFrame, submissions: DataFrame, labels: DataFra
     ``date, positp, negatp`` per calendar day."""
     bundle = fit_stance_bundle(comments, labels)
     scored = prepare.scored_eligible(comments, submissions, table_predictor(bundle), sizing=sizing)
-    return reports.rates_by_day(scored, tz)
+    return reports.rates_by_day(materialize(scored.select("created_utc", "p_pred", "n_pred"), "scored"), tz)
 
 
 # --- reports and charts -----------------------------------------------------------------------
@@ -206,12 +231,13 @@ def write_rate_reports(spark: SparkSession, scored: DataFrame, folder: str,
     The three reports come from one grouping-sets pass over ``scored``; the small combined
     result is stored once and split into the three files.
     """
-    combined = materialize(reports.title_day_state_rates(scored, tz), "rate-reports")
-    for name in REPORT_NAMES:
-        key = _REPORT_KEYS[name]
-        part = combined.filter(F.col("report") == name).select(
-            F.col("group_value").alias(key), "positp", "negatp")
-        files.write_report(part, os.path.join(folder, name))
+    with session.own_stages(spark):
+        combined = materialize(reports.title_day_state_rates(scored, tz), "rate-reports")
+        for name in REPORT_NAMES:
+            key = _REPORT_KEYS[name]
+            part = combined.filter(F.col("report") == name).select(
+                F.col("group_value").alias(key), "positp", "negatp")
+            files.write_report(part, os.path.join(folder, name))
     return read_rate_reports(spark, folder)
 
 
@@ -259,10 +285,11 @@ def ingest_source_stages(spark: SparkSession, comments_path: str, submissions_pa
 
     Rows are counted and their hashes summed while they are written.  The stored rows must give
     the same count and sum, in whatever order they lie."""
+    reader = session.observing_session(spark)
     sources = {
-        "comments": files.read_comments(spark, comments_path),
-        "submissions": files.read_submissions(spark, submissions_path),
-        "comment_labels": files.read_labels(spark, labels_path),
+        "comments": files.read_comments(reader, comments_path),
+        "submissions": files.read_submissions(reader, submissions_path),
+        "comment_labels": files.read_labels(reader, labels_path),
     }
     out = []
     for name, df in sources.items():
@@ -278,6 +305,21 @@ def ingest_source_stages(spark: SparkSession, comments_path: str, submissions_pa
     return spark.createDataFrame(out, "source string, rows bigint")
 
 
+def load_damaged_dump(spark: SparkSession, comments_path: str, root: str) -> tuple[DataFrame, DataFrame, int]:
+    """Load a comment dump that may hold broken lines; nothing is lost and nothing stops the job.
+
+    Usable records are stored in ``<root>/table=records`` and bad lines in ``<root>/table=quarantine``
+    (overwriting), in one pass over the dump.  Returns both tables and the number of bad lines.
+    """
+    rows = files.read_with_bad_lines(session.observing_session(spark), comments_path)
+    bad, seen = F.col("bad_line").isNotNull(), Observation("damaged-dump")
+    counted = rows.observe(seen, F.count_if(bad).alias("bad_lines"))
+    files.write_stage(counted.withColumn("table", F.when(bad, "quarantine").otherwise("records")), root, "overwrite", ["table"])
+    stored = spark.read.schema(rows.withColumn("table", F.lit("")).schema).parquet(root)
+    records = stored.filter("table = 'records'").drop("bad_line", "table")
+    return records, stored.filter("table = 'quarantine'").select("bad_line"), seen.get["bad_lines"]
+
+
 def clean_json_corpus(spark: SparkSession, src: str, dst: str, field: str = "body") -> DataFrame:
     """Read comment records, clean ``field`` and store ``id, retrieved_on`` and the four text
     forms as space-joined strings at ``dst``; returns the stored table."""
@@ -293,10 +335,12 @@ __all__ = [
     "chart_inputs",
     "clean_json_corpus",
     "daily_sentiment",
+    "fit_on_half",
     "fit_stance_bundle",
     "fit_stance_models",
     "ingest_source_stages",
     "labelled_bags",
+    "load_damaged_dump",
     "materialize",
     "read_rate_reports",
     "score_stage",

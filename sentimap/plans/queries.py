@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions import text as T
 from ..functions.keys import epoch_day, submission_key
 from ..operators import corpus, features, model, prepare
-from ..plans import jobs
+from ..plans import evaluation, jobs
 from ..plans import sql as query_sql
 from ..session import scratch_path
 from ..sources import files, tables
@@ -269,6 +269,41 @@ def train_stance_classifiers(spark: SparkSession, folder: str) -> DataFrame:
         scratch_path(spark, "stance-models"))
 
 
+def held_out_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and labelled shares per UTC day of the labelled comments that no classifier saw."""
+    half = jobs.fit_on_half(_comments(spark, folder), tables.labels(spark, folder), extra=["created_utc"])
+    return evaluation.held_out_daily_rates(half.predictions)
+
+
+def threshold_tradeoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and false alarms on held-out labels at every whole percent, to choose thresholds by."""
+    half = jobs.fit_on_half(_comments(spark, folder), tables.labels(spark, folder))
+    return evaluation.threshold_tradeoffs(half.predictions)
+
+
+def bias_corrected_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and state shares of all eligible comments, corrected for the classifiers' known errors."""
+    return evaluation.bias_corrected_rates(
+        _comments(spark, folder), tables.submissions(spark, folder), tables.labels(spark, folder))
+
+
+def score_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out AUC of both classifiers with and without the story's and the comment's score."""
+    return evaluation.score_feature_gain(evaluation.labelled_scores(
+        _comments(spark, folder), tables.submissions(spark, folder), tables.labels(spark, folder)))
+
+
+def classifier_weight_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``polarity, term, weight``: the stored weights of both classifiers, fitted on all labels."""
+    rows = jobs.labelled_bags(_comments(spark, folder), tables.labels(spark, folder), ["djt"])
+    fitted = jobs.fit_stance_models(jobs.materialize(rows), ["pdjt", "ndjt"])
+    weights = model.weight_table(spark, fitted.vectorizer,
+                                 {"positive": fitted.models["pdjt"], "negative": fitted.models["ndjt"]})
+    path = scratch_path(spark, "classifier-weights")
+    files.write_stage(weights, path)
+    return files.read_stage(spark, path)
+
+
 def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both classifiers, store them with the vocabulary, reload them as a later run would
     and score every eligible comment with the reloaded pair."""

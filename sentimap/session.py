@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_owned: ContextVar[list[str] | None] = ContextVar("owned-stages", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -45,5 +50,35 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    owned = _owned.get()
+    if owned is not None:
+        owned.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def own_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` stores in this block once the block ends.
+
+    For jobs that have stored or collected their result by then.  Only these tables go: their paths
+    were made here, and no caller has seen them.
+    """
+    paths: list[str] = []
+    before = _owned.set(paths)
+    try:
+        yield
+    finally:
+        _owned.reset(before)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for jobs that count rows with an ``Observation``.
+
+    A session that has observed anything can't be serialized any more (Spark 4.1), and freshly fitted
+    classifiers carry theirs along to the tasks: they would all fail to score after it.
+    """
+    return spark.newSession()

@@ -8,7 +8,7 @@ Parquet, so later jobs resume from them with column pruning and predicate pushdo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -29,19 +29,50 @@ CSV_TEXT_OPTIONS = {
 NULL_ON_READ = "\u0000"
 
 
+def _as_crawled(schema: StructType) -> StructType:
+    """``schema`` with whole numbers as text: crawls write them as ``7``, ``"7"`` or ``7.0``."""
+    return StructType([StructField(f.name, StringType() if _is_whole(f) else f.dataType) for f in schema])
+
+
+def _is_whole(field: StructField) -> bool:
+    return isinstance(field.dataType, (IntegerType, LongType))
+
+
+def _whole_number(raw: Column, field: StructField) -> Column:
+    """The number that a text stands for; NULL if it is none, has a fraction or is out of range."""
+    number = raw.try_cast("decimal(38,6)")
+    return F.when(number % 1 == 0, number).try_cast(field.dataType)
+
+
 def _read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON lines under a declared schema; a broken line or a wrong type fails the job.
+    """JSON lines under a declared schema; a broken line or a wrong type fails the job."""
+    rows = spark.read.schema(_as_crawled(schema)).option("mode", "FAILFAST").json(path)
+
+    def strict(field: StructField) -> Column:
+        raw, number = F.col(field.name), _whole_number(F.col(field.name), field)
+        wrong = F.raise_error(F.concat(F.lit(f"no whole number in {field.name}: "), raw)).cast(field.dataType)
+        return F.when(raw.isNotNull() & number.isNull(), wrong).otherwise(number)
+
+    return rows.select([(strict(f) if _is_whole(f) else F.col(f.name)).alias(f.name) for f in schema])
+
+
+def read_with_bad_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Comment records, and ``bad_line`` with each line that is none, unchanged.
 
-    Crawls write whole numbers as ``7``, ``"7"`` or ``7.0``, so integer columns are read as text
-    and cast; text that is no number fails too.
+    A line is bad if it is no JSON object, breaks off, or has text where a whole number belongs.  All
+    other columns are NULL then.  A dump that was cut short or damaged thus loads without loss.
     """
-    whole = {f.name for f in schema if isinstance(f.dataType, (IntegerType, LongType))}
-    raw = StructType([StructField(f.name, StringType() if f.name in whole else f.dataType)
-                      for f in schema])
-    rows = spark.read.schema(raw).option("mode", "FAILFAST").json(path)
-    return rows.select([
-        F.col(f.name).cast("decimal(38,6)").cast(f.dataType).alias(f.name) if f.name in whole
-        else F.col(f.name) for f in schema])
+    schema = schema or schemas.COMMENTS
+    read_as = StructType([*_as_crawled(schema), StructField("__broken", StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken"}
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.from_json("value", read_as, options).alias("r"))
+    typed = lines.select("value", "r", *[
+        (_whole_number(F.col("r")[f.name], f) if _is_whole(f) else F.col("r")[f.name]).alias(f.name) for f in schema])
+    bad = F.col("r").isNull() | F.col("r.__broken").isNotNull()
+    for f in filter(_is_whole, schema):
+        bad = bad | (F.col("r")[f.name].isNotNull() & F.col(f.name).isNull())
+    marked = typed.withColumn("bad_line", F.when(bad, F.col("value")))
+    return marked.select(*[F.when(F.col("bad_line").isNull(), F.col(f.name)).alias(f.name) for f in schema], "bad_line")
 
 
 def read_comments(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.keys import epoch_day, submission_key
 from ..operators import corpus, model, prepare
-from ..operators.joins import JoinSizing, measured_bytes
+from ..operators.joins import JoinSizing, measured_bytes, salted_join
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -163,6 +163,14 @@ def state_key(rows: DataFrame) -> Column:
     return F.when(F.col("states").isin(prepare.US_STATES_AND_DC), F.col("states"))
 
 
+def busiest_stories(submissions: DataFrame, sizing: JoinSizing) -> list[str]:
+    """Ids of stories that report a large share of all comments: those to expect in every batch."""
+    counts = submissions.groupBy("id").agg(F.max("num_comments").alias("comments"))
+    total = counts.agg(F.sum("comments")).first()[0] or 0
+    share = max(sizing.share(submissions), 1e-4)  # so at most 10,000 ids
+    return [r["id"] for r in counts.filter(F.col("comments") >= max(1, share * total)).collect()]
+
+
 def rate_events(stream: DataFrame, submissions: DataFrame, predictor: Predictor,
                 keyer: RateKey, mode: str = "both", story_bytes: int | None = None,
                 sizing: JoinSizing | None = None) -> DataFrame:
@@ -175,10 +183,12 @@ def rate_events(stream: DataFrame, submissions: DataFrame, predictor: Predictor,
     sizing = sizing or JoinSizing()
     stories = prepare.story_columns(submissions)
     size = measured_bytes(stories) if story_bytes is None else story_bytes
-    side = F.broadcast(stories) if size <= sizing.broadcast_bytes else stories
-    scored = predictor(stream).withColumn("flagged", prepare.exclusion_flag(F.col("body"), mode))
-    joined = scored.drop("body").join(
-        side, submission_key(F.col("link_id")) == side["story_id"], "left")
+    scored = predictor(stream).withColumn("flagged", prepare.exclusion_flag(F.col("body"), mode)).drop("body")
+    key = submission_key(F.col("link_id"))
+    if size <= sizing.broadcast_bytes:
+        joined = scored.join(F.broadcast(stories), key == stories["story_id"], "left")
+    else:
+        joined = salted_join(scored, stories, key, "story_id", busiest_stories(submissions, sizing), "left", F.col("id"))
     predicted = joined.withColumnsRenamed({"score": "com_score", "author_flair_text": "states"})
     return predicted.select(
         "id",

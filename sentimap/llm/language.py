@@ -8,7 +8,7 @@ language with the most hits, after taking off the hits that its filter gives by
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -40,11 +40,13 @@ def trigrams(text: str | None) -> Iterator[np.ndarray]:
 @dataclass
 class LanguageFilter:
     """``rows[p]`` holds a bit per language, in words of 64 languages; ``chance[l]`` is the
-    share of foreign trigrams that the bits of language ``l`` let through."""
+    share of foreign trigrams that the bits of language ``l`` let through.  ``usual`` is the language
+    of most labelled texts."""
 
     languages: list[str]
     rows: np.ndarray
     chance: np.ndarray
+    usual: str = UNKNOWN
 
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray) -> LanguageFilter:
@@ -119,18 +121,24 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     kept = shares.toPandas()
     kept = kept[kept["share"] >= least_ratio * kept.groupby("gram")["share"].transform("max")]
     owners = kept["lang"].map({name: n for n, name in enumerate(languages)}).to_numpy(np.int64)
-    return LanguageFilter.build(languages, kept["gram"].to_numpy(np.int64).view(np.uint64), owners)
+    model = LanguageFilter.build(languages, kept["gram"].to_numpy(np.int64).view(np.uint64), owners)
+    return replace(model, usual=max(languages, key=counts.get, default=UNKNOWN))
 
 
-def identify(model: LanguageFilter, text: Column) -> Column:
+def identify(model: LanguageFilter, text: Column, guess: bool = False) -> Column:
     """``struct(lang, score, coverage)`` of a text.
 
-    ``lang`` is ``und``, with zeros, for NULL, texts without letters and unknown writing.
+    ``lang`` is ``und``, with zeros, for NULL, texts without letters and unknown writing.  With
+    ``guess``, unknown writing gets the language of most labelled texts instead.
     """
 
     @F.pandas_udf("lang string, score double, coverage double")
     def decide(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.decide(t) for t in texts], columns=["lang", "score", "coverage"])
+        found = pd.DataFrame([model.decide(t) for t in texts], columns=["lang", "score", "coverage"])
+        if guess:
+            unknown = [lang == UNKNOWN and any(map(str.isalpha, t or "")) for lang, t in zip(found["lang"], texts)]
+            found.loc[unknown, "lang"] = model.usual
+        return found
 
     return decide(text)
 

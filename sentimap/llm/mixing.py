@@ -89,10 +89,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", tex
     end = F.col("start") + F.col("size")
     span = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block)))
     part = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    return (materialize(placed, "shuffled-documents").select("*", F.explode_outer(span).alias("block"))
-            .join(times, ["s", "block"], "left")
-            .groupBy("row", "doc_id", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(part * F.col("times")), F.lit(0)).cast("long").alias("taken")).drop("row"))
+    taken = (materialize(placed, "shuffled-documents").select("*", F.explode_outer(span).alias("block"))
+             .join(times, ["s", "block"], "left")
+             .groupBy("s", "part", "order", "row", "doc_id", "size", "source_size", "target")
+             .agg(F.coalesce(F.sum(part * F.col("times")), F.lit(0)).cast("long").alias("taken")))
+    return _made_up(materialize(taken, "scheduled-words"), limit).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _made_up(taken: DataFrame, limit: float) -> DataFrame:
+    """``taken`` with what the schedule misses of each source's target, or has too much of it.
+
+    Blocks grow with the corpus, so a small source may get none or one too many.  Its documents make up
+    the difference in their shuffled order, each as far as ``limit`` allows.
+    """
+    gaps = taken.groupBy("s").agg((F.round(F.first("target")) - F.sum("taken")).cast("long").alias("gap"))
+    room = F.when(F.col("gap") > 0, F.floor(F.col("size") * limit) - F.col("taken")).otherwise(F.col("taken"))
+    rows = taken.join(gaps, "s").withColumn("room", room)
+    rows = running_total(rows, "s", "part", ["order", "doc_id", "size", "row"], F.col("room"), "before")
+    moved = F.least(F.greatest(F.abs("gap") - F.col("before"), F.lit(0)), "room")
+    return rows.withColumn("taken", (F.col("taken") + F.signum("gap") * moved).cast("long"))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", text: str = "text",

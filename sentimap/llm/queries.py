@@ -29,7 +29,7 @@ def fitted_languages(docs: DataFrame) -> language.LanguageFilter:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score, coverage``: the language of every document."""
     docs = load_table(spark, folder, "documents")
-    found = language.identify(fitted_languages(docs), F.col("text")).alias("found")
+    found = language.identify(fitted_languages(docs), F.col("text"), guess=True).alias("found")
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found)
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.coverage"))
 

@@ -46,12 +46,13 @@ def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class ToxicityModel:
     """``chances`` holds both classes' probability of a word, ``backoffs`` the count with which the
-    two back off after it, and ``pairs`` the discounted counts of word pairs.  The last row of each
-    is for what the training texts don't have."""
+    two back off after it, ``firsts`` all that each counts after it, and ``pairs`` the discounted
+    counts of word pairs.  The last row of each is for what the training texts don't have."""
 
     word_keys: np.ndarray
     chances: np.ndarray
     backoffs: np.ndarray
+    firsts: np.ndarray
     pair_keys: np.ndarray
     pairs: np.ndarray
     weights: np.ndarray
@@ -69,7 +70,7 @@ class ToxicityModel:
         pairs = _pair(np.append(np.uint64(0), hashes[:-1]), hashes)
         after = self.backoffs[at[:-1], None] * chance[1:] + self.pairs[_find(self.pair_keys, pairs[1:])]
         sums = np.zeros(len(hashes) + 1)
-        logs = np.log(np.concatenate([chance[:1], after]))
+        logs = np.log(np.concatenate([chance[:1], after / self.firsts[at[:-1]]]))
         ratios = np.zeros(len(hashes))
         once = np.unique(pairs, return_index=True)[1]
         ratios[once] = logs[once, 0] - logs[once, 1]
@@ -144,7 +145,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     first, second = (often[c].to_numpy(np.int64).view(np.uint64) for c in ("first", "second"))
     pair_keys, order = _sorted(_pair(first, second))
     counts = np.clip(often[list(columns)].to_numpy(float)[order] - _DISCOUNT, 0, None) + _SHARED
-    model = ToxicityModel(keys, np.append(chances, [[1, 1]], axis=0), np.append(_DISCOUNT * np.maximum(table["after"], 1), 1),
+    backoffs = _DISCOUNT * np.maximum(table["after"].to_numpy(float), 1)
+    firsts, at = np.repeat(backoffs[:, None], 2, axis=1), _find(keys, first[order])
+    np.add.at(firsts, at[at < len(keys)], counts[at < len(keys)])
+    model = ToxicityModel(keys, np.append(chances, [[1, 1]], axis=0), np.append(backoffs, 1), np.append(firsts, [[1, 1]], axis=0),
                           pair_keys, np.append(counts, [[0, 0]], axis=0), np.zeros(3))
     return replace(model, weights=_calibrate(model, texts.filter(held), known))
 

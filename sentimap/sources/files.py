@@ -49,9 +49,9 @@ def _read_records(spark: SparkSession, path: str, schema: StructType) -> DataFra
     rows = spark.read.schema(_as_crawled(schema)).option("mode", "FAILFAST").json(path)
 
     def strict(field: StructField) -> Column:
-        raw, number = F.col(field.name), _whole_number(F.col(field.name), field)
-        wrong = F.raise_error(F.concat(F.lit(f"no whole number in {field.name}: "), raw)).cast(field.dataType)
-        return F.when(raw.isNotNull() & number.isNull(), wrong).otherwise(number)
+        number = F.col(field.name).cast("decimal(38,6)")
+        wrong = F.raise_error(F.concat(F.lit(f"no whole number in {field.name}: "), F.col(field.name)))
+        return F.when(number % 1 != 0, wrong.cast(field.dataType)).otherwise(number.cast(field.dataType))
 
     return rows.select([(strict(f) if _is_whole(f) else F.col(f.name)).alias(f.name) for f in schema])
 

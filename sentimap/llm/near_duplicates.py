@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import DEFAULT_BROADCAST_BYTES, measured_bytes
 from ..session import materialize
 from .components import components
 from .hashing import mix, shingles, words
@@ -215,6 +216,16 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(roots.join(moved, "root", "left").select("id", F.coalesce("to", "root").alias("root")).union(merged), "classes")
 
 
+def _candidate_texts(source: DataFrame, bands: DataFrame, signed: DataFrame) -> DataFrame:
+    """The texts that share a band with others.  They stay where they are if their ids can be
+    broadcast, unless rows repeat an id, of which one is enough."""
+    wanted = materialize(bands.select("id").distinct(), "candidate-ids")
+    small = measured_bytes(wanted) <= DEFAULT_BROADCAST_BYTES
+    texts = source.join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
+    repeated = signed.groupBy("doc_id").count().filter("count > 1 and doc_id is not null")
+    return materialize(texts if repeated.isEmpty() else texts.dropDuplicates(["id"]), "candidate-texts")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id``: one row per row of ``docs``, with the smallest id of its class.
 
@@ -236,8 +247,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     reach = F.sum("size").over(Window.partitionBy("id"))
     bands = materialize(bands.join(shared.select("band", "size"), "band").select("id", "band", reach.alias("reach")), "shared-bands")
     hubs = bands.groupBy("band").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
-    wanted = bands.select("id").distinct()
-    texts = materialize(source.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    texts = _candidate_texts(source.withColumnRenamed("doc_id", "id"), bands, signed)
     pairs = materialize(bands.join(hubs, "band").filter("id != hub")
                         .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "candidate-pairs")
     roots = components(materialize(_verified(pairs, texts, threshold), "links"))
@@ -267,8 +277,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id, with all columns.
 
-    Rows without an id stay only if no row of their class has one.
+    An id stands for one document.  Rows without an id are told apart by their texts, and stay if no
+    row of their class has one.
     """
-    classes = near_duplicates(docs, doc_id, text, threshold)
-    kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([doc_id])
+    unnamed = F.xxhash64(text).bitwiseAND((1 << 61) - 1) + F.lit(1 << 62)  # after all usual ids
+    named = docs.withColumn("__own", F.coalesce(F.col(doc_id).cast("long"), unnamed))
+    kept = near_duplicates(named, "__own", text, threshold).filter("doc_id = class_id").select(F.col("doc_id").alias("__own")).distinct()
+    return named.join(kept, "__own", "left_semi").dropDuplicates(["__own"]).select(docs.columns)

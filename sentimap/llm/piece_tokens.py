@@ -26,9 +26,9 @@ _SPACE = "▁"
 #: Runs of Latin letters or of anything else, each with the spaces before it.
 _CHUNK = re.compile("{0}*[A-Za-zÀ-ɏ]+|{0}*[^{0}A-Za-zÀ-ɏ]+|{0}+".format(_SPACE))
 #: Encoded chunks and compared pairs that a worker remembers.
-_CHUNKS_KEPT, _PAIRS_KEPT = 1 << 19, 1 << 20
+_CHUNKS_KEPT, _PAIRS_KEPT = 1 << 18, 1 << 19
 #: Characters whose chunks are looked up together.
-_AT_ONCE = 4_000_000
+_AT_ONCE = 2_000_000
 
 codecs.register_error("one mark a byte", lambda e: ("�" * (e.end - e.start), e.end))
 

@@ -158,7 +158,7 @@ def test_toxicity_ranks_held_out_texts(spark):
 def test_insult_of_words_that_occurred_before():
     """The insult is made up for the test; only the pair of its words is toxic."""
     both = hashing.words("zork blarg").hashes
-    model = toxicity.ToxicityModel(np.sort(both), np.full((3, 2), 0.5), np.ones(3), toxicity._pair(both[:1], both[1:]),
+    model = toxicity.ToxicityModel(np.sort(both), np.full((3, 2), 0.5), np.ones(3), np.ones((3, 2)), toxicity._pair(both[:1], both[1:]),
                                    np.array([[50.0, 0], [0, 0]]), np.array([-3.0, 3, 0]))
     harmless = f"{prose(1, 500)} blarg {prose(2, 500)} zork {prose(3, 500)}"
     assert model.score(harmless) < 0.1 < 0.5 < model.score(f"{harmless} zork blarg")
@@ -267,3 +267,45 @@ def test_components_of_chains_and_stars(spark):
     got = components(spark.createDataFrame(chain + star, "a long, b long")).collect()
     assert {(r["id"], r["root"]) for r in got} == {(i, 100) for i in range(101, 141)} | {(i, 5) for i in [7, *range(200, 230)]}
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_a_small_source_meets_its_target_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_SLOTS", 64)
+    rows = [(i, "w " * 500, "big") for i in range(200)] + [(1000, "w " * 300, "middle"), (1001, "w " * 50, "small"), (1002, None, "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs, queries.source_weights(docs)).join(docs, "doc_id").collect()
+    for name, target in (("middle", 900), ("small", 150)):
+        assert sum(r.taken for r in got if r.source == name) == round(next(r.target for r in got if r.source == name)) == target
+    assert sum(r.taken for r in got) == 200 * 500 + 350
+    assert all(0 <= r.taken <= 3 * r.size for r in got)
+    kept = mixing.mixed_documents(docs, queries.source_weights(docs))
+    assert {r.source for r in kept.select("source").distinct().collect()} == {"big", "middle", "small"}
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, prose(1, 50)), (None, prose(2, 50)), (None, prose(2, 50)), (None, prose(3, 50)), (7, prose(3, 50)), (None, None)]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
+def test_copied_example_keys_are_not_live(spark):
+    """All values are made up: one key that an owner copies into many texts, one that it has once."""
+    copied, own = "ex4mpl3K3yC0p13d", "l1v3L00k1ngV4lu3"
+    rows = [(i, f"text {i} token={copied}", "ann") for i in range(8)] + [(9, f"secret={own}", "ann")] + [(10 + i, f"secret={own}", "ann") for i in range(20)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.spans[0].live for r in found} == {i: i >= 9 for i, *_ in rows}
+
+
+def test_bare_values_overlap_no_other_span():
+    """The value is made up for the test."""
+    bare = "q1w2e3r4t5y6u7i8"
+    found = secret_scan.candidates(f"{bare} password={bare} {bare} " + "0a" * 12 + f" {bare}")
+    assert [s["kind"] for s in found] == [3, 0, 3, 2, 3]
+
+
+def test_unknown_writing_gets_the_usual_language_if_asked(spark):
+    rows = [(prose(i, 30), "aa") for i in range(9)] + [(prose(i, 30, "klmnop"), "bb") for i in range(4)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([("Привет мир",), ("123 !",), (None,)], "text string")
+    assert [r[0].lang for r in docs.select(language.identify(model, F.col("text"), guess=True)).collect()] == ["aa", "und", "und"]
+    assert language.keep_known_languages(docs, model).count() == 0

@@ -18,6 +18,8 @@ from .hashing import mix, shingles, words
 
 _HASHES = 32
 _SMALLEST = 8
+#: Items of so few shingles are looked up by the shingles themselves.
+_BRIEF = 2
 _PIECE = 1 << 15
 #: Odd factors: each puts the lower half of the shingle hashes into another order.
 _ORDERS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -40,8 +42,10 @@ class ItemIndex:
                 self.ids.append(item)
                 self.items.append(np.unique(shingles(hashes, width)))
         self.partitions = {}
-        sizes = np.array([_size_class(len(x)) for x in self.items], np.int64)
-        for size in np.unique(sizes):
+        brief = [(x, n) for n, item in enumerate(self.items) if len(item) <= _BRIEF for x in item.tolist()]
+        self.brief = np.array(sorted(brief), np.uint64).reshape(-1, 2)
+        sizes = np.array([_size_class(len(x)) if len(x) > _BRIEF else 0 for x in self.items], np.int64)
+        for size in np.unique(sizes[sizes > 0]):
             members = np.flatnonzero(sizes == size)
             least = np.stack([(self.items[m].astype(np.uint32) * _ORDERS).min(axis=1) for m in members])
             keys = (least + _NUMBERS.T).ravel()
@@ -109,15 +113,16 @@ class ItemIndex:
 
     def _confirmed(self, texts: list[np.ndarray], threshold: float) -> list[list[dict]]:
         found: list[list[dict]] = [[] for _ in texts]
-        if not self.partitions:
-            return found
-        overlap = 2 * max(self.partitions)
-        pieces = [(n, own[at:at + _PIECE + overlap]) for n, own in enumerate(texts) for at in range(0, len(own), _PIECE)]
         near: set[tuple[int, int]] = set()
-        for long in (False, True):
-            group = [p for p in pieces if (len(p[1]) >= _PIECE) == long]
-            for part in [[p] for p in group] if long else [group] if group else []:
-                near |= {(part[n][0], item) for n, item in self.candidates([p[1] for p in part])}
+        if len(self.brief):
+            near |= {(n, int(item)) for n, own in enumerate(texts) for item in self.brief[np.isin(self.brief[:, 0], own), 1]}
+        if self.partitions:
+            overlap = 2 * max(self.partitions)
+            pieces = [(n, own[at:at + _PIECE + overlap]) for n, own in enumerate(texts) for at in range(0, len(own), _PIECE)]
+            for long in (False, True):
+                group = [p for p in pieces if (len(p[1]) >= _PIECE) == long]
+                for part in [[p] for p in group] if long else [group] if group else []:
+                    near |= {(part[n][0], item) for n, item in self.candidates([p[1] for p in part])}
         for n, item in sorted(near):
             share = float(np.isin(self.items[item], texts[n]).mean())
             if share >= threshold:

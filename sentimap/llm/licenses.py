@@ -1,8 +1,8 @@
-"""Find known license notices in texts, also edited or cut ones.
+"""Find known licenses and their notices in texts, also edited or cut ones.
 
 Winnowed fingerprints of the notices form an inverted index.  Fingerprints found in a text pick a
 notice and a place; a banded alignment of the words there gives the matched span and how much of
-the notice it covers.
+the notice it covers.  Of relatives that match the same place, the one with most matched words wins.
 """
 
 from __future__ import annotations
@@ -13,31 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import shingles, words
+from .license_texts import NOTICES
 
-#: Short notices that stand in files, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
-}
 _GRAM, _WINDOW, _BAND = 3, 2, 6
+#: Notices with fewer words must match word for word: one word may name another license.
+_SHORT = 16
 _FOUND = "array<struct<license:string,start:int,end:int,coverage:double>>"
 
 
@@ -73,6 +53,17 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int, band: int = _BAND) -
     return best[1:]
 
 
+def _shared_places(shifts: list[int], band: int, least: int) -> list[int]:
+    """The middle of every run of shifts, at most ``band`` apart, that ``least`` fingerprints share."""
+    ordered, at, out = np.sort(shifts), 0, []
+    while at < len(ordered):
+        end = int(np.searchsorted(ordered, ordered[at] + band, "right"))
+        if end - at >= least:
+            out.append(int(ordered[(at + end) // 2]))
+        at = end
+    return out
+
+
 class NoticeIndex:
     """Inverted index from fingerprint to notice and place in it."""
 
@@ -93,17 +84,19 @@ class NoticeIndex:
         grams = shingles(hashes, _GRAM)
         near = np.searchsorted(self.keys, grams)
         hits = np.flatnonzero(self.keys[np.minimum(near, len(self.keys) - 1)] == grams)
-        tried, found = set(), []
+        shifts: dict[int, list[int]] = {}
         for at in hits.tolist():
             for n, place in self.places[int(grams[at])]:
-                shift = at - place
-                if any((n, shift + d) in tried for d in range(-_BAND // 2, _BAND // 2 + 1)):
-                    continue
-                tried.add((n, shift))
-                name, notice = self.notices[n]
-                low = max(0, shift - _BAND)
-                matched, first, last = align(notice, hashes[low:shift + len(notice) + _BAND], shift - low)
-                if matched >= max(_GRAM, least_coverage * len(notice)):
+                shifts.setdefault(n, []).append(at - place)
+        found = []
+        for n, near in shifts.items():
+            name, notice = self.notices[n]
+            band = max(_BAND, len(notice) // 16)
+            for shift in _shared_places(near, band, 1 + len(notice) // 32):
+                low = max(0, shift - band)
+                matched, first, last = align(notice, hashes[low:max(0, shift + len(notice) + band)], shift - low, band)
+                exact = matched == len(notice) == last - first + 1
+                if exact or len(notice) >= _SHORT and matched >= least_coverage * len(notice):
                     found.append((-matched, -matched / len(notice), low + first, low + last, name))
         kept: list[tuple] = []
         for x in sorted(found):

@@ -66,7 +66,8 @@ def _below(places: Column, node: Column, cuts: Column) -> Column:
     return node * 2 + F.coalesce((F.get(places, cut[0].cast("int")) >= cut[1]).cast("int"), F.lit(0))
 
 
-def _cuts(rows: DataFrame, dimensions: int, nodes: dict[int, int], tolerance: float) -> dict[int, tuple[int, int]]:
+def _cuts(rows: DataFrame, dimensions: int, nodes: dict[int, int], tolerance: float,
+          copies: float) -> dict[int, tuple[int, int]]:
     """Dimension and first place of the right side, for each node of two shards or more.
 
     ``rows`` has ``node, places, size``.  What is read back is one row per node.
@@ -99,7 +100,8 @@ def _cuts(rows: DataFrame, dimensions: int, nodes: dict[int, int], tolerance: fl
         for r in crossed:
             v = open_[r["node"]]
             before = r["upto"] - r["size"]
-            if r["size"] <= tolerance * v["leaf"] or not left:
+            # Before the last bits, which come from the ids, a bin holds the copies of one text.
+            if r["size"] <= (copies if left <= _BITS[-1] else tolerance) * v["leaf"] or not left:
                 right = r["bin"] + (r["upto"] - v["goal"] < v["goal"] - before)
                 done[r["node"]] = v["dim"], right << left
                 del open_[r["node"]]
@@ -109,11 +111,11 @@ def _cuts(rows: DataFrame, dimensions: int, nodes: dict[int, int], tolerance: fl
 
 
 def fit_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 1 << 30, doc_id: str = "doc_id",
-               text: str = "text", tolerance: float = 0.002) -> ShardTree:
+               text: str = "text", tolerance: float = 0.002, copies: float = 0.04) -> ShardTree:
     """Build the tree for ``shards`` shards, or for as many as ``target_bytes`` asks for.
 
-    A cut may miss its bytes by ``tolerance`` of a shard.  Copies of a text stay together unless
-    that would miss by more.  An empty table gives one cut-free tree whose shards stay empty.
+    A cut may miss its bytes by ``tolerance`` of a shard.  The copies of a text share a shard unless
+    they take more than ``copies`` of one: only such a group may be cut.  An empty table gives one cut-free tree whose shards stay empty.
     """
     dims = text_metadata(F.col(text))
     found = docs.agg(F.sum(byte_size(F.col(text))), *(f(d) for d in dims for f in (F.min, F.max))).first()
@@ -123,7 +125,7 @@ def fit_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = 1
     rows = materialize(docs.select(F.lit(0).alias("node"), byte_size(F.col(text)).alias("size"),
                                    tree.places(dims, F.col(text), F.col(doc_id)).alias("places")), "places")
     while max(nodes.values()) > 1:
-        tree.levels.append(_cuts(rows, len(dims), nodes, tolerance) if found[0] else {})
+        tree.levels.append(_cuts(rows, len(dims), nodes, tolerance, copies) if found[0] else {})
         rows = materialize(rows.withColumn("node", _below(F.col("places"), F.col("node"), _lookup(tree.levels[-1]))), "places")
         nodes = {k: n for node, c in nodes.items() for k, n in ((2 * node, c // 2 if c > 1 else 1), (2 * node + 1, c - c // 2 if c > 1 else 0)) if n}
     tree.leaves = {node: shard for shard, node in enumerate(sorted(nodes))}

@@ -135,6 +135,13 @@ def test_leaks_equal_brute_force(spark):
     assert contamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_items_of_five_words_are_never_missed():
+    items = [prose(i, 5) for i in range(400)]
+    index = contamination.ItemIndex(list(range(400)), items)
+    found = index.search([prose(1000 + i, 40) + " " + item + " " + prose(2000 + i, 40) for i, item in enumerate(items)], 0.8)
+    assert [[x["item_id"] for x in f] for f in found] == [[i] for i in range(400)]
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     """The insults are made up for the test."""
     draw = random.Random(4)
@@ -206,6 +213,15 @@ def test_shards_hold_equal_bytes(spark):
     assert sharding.sharded(docs.limit(0), sharding.fit_shards(docs.limit(0), 7)).count() == 0
 
 
+def test_copies_of_a_text_share_a_shard(spark):
+    texts = [prose(i // 3 if i < 600 else i, 60) for i in range(3000)]
+    rows = sharding.sharded(table(spark, texts), sharding.fit_shards(table(spark, texts), 16)).collect()
+    shards = defaultdict(set)
+    for r in rows:
+        shards[texts[r["doc_id"]]].add(r["shard"])
+    assert len(rows) == len(texts) and {len(s) for s in shards.values()} == {1}
+
+
 def test_secrets_and_their_owners(spark):
     """The credentials are made up for the test."""
     live, shared = "Zk39fQ8xw02LmPq7Tt5r", "Ex4mpleEx4mpleKey01"
@@ -229,6 +245,27 @@ def test_licenses_cut_and_edited(spark):
     assert texts[10][whole["start"]:whole["end"]] == notice.rstrip(".") and whole["coverage"] == 1.0
 
 
+def test_license_relatives_get_their_own_names():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            text = prose(1, 60) + "\nCopyright 2020 A. Writer. " + notice + "\n" + prose(2, 60)
+            (found,) = index.search(text, 0.7)
+            assert found["license"] == name and found["coverage"] == 1.0
+            assert hashing.words(text[found["start"]:found["end"]]).hashes.tolist() == hashing.words(notice).hashes.tolist()
+    for other in ("Licensed under the Example License.", "Licensed under CC BY-ND 4.0.", "in connection with the software " * 500):
+        assert index.search(other, 0.7) == []
+
+
+def test_a_license_text_is_found_after_edits():
+    """Every ninth word is changed, and the last fifth is cut off."""
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for name in ("MIT", "ISC", "BSD-3-Clause"):
+        own = licenses.NOTICES[name][0].split()
+        edited = " ".join("changed" if i % 9 == 8 else w for i, w in enumerate(own[:len(own) * 4 // 5]))
+        assert [f["license"] for f in index.search(edited, 0.6)] == [name]
+
+
 def test_fingerprints_survive_small_edits(spark):
     texts = [prose(i % 50, 100, "abc") + " " + prose(i, 60, "abc") for i in range(300)] + list(ODD)
     lexicon = imatch.fit_lexicon(table(spark, texts), least=0.005)

@@ -95,6 +95,37 @@ def rates_with_counts(scored: DataFrame, tz: str = "UTC",
         total.alias("scored_rows"), F.count("*").alias("comments"))
 
 
+def story_days(scored: DataFrame, tz: str = "UTC", bad_days: Sequence[str] = BAD_DAYS) -> DataFrame:
+    """``date, story_id, scored_rows, p, n``: scored rows per story and day with the sums of both
+    predictions, without the bad days."""
+    days = scored.groupBy(epoch_day(F.col("created_utc"), tz).alias("date"), "story_id").agg(
+        F.count("*").alias("scored_rows"), F.sum(F.col("p_pred").cast("double")).alias("p"),
+        F.sum(F.col("n_pred").cast("double")).alias("n"))
+    return drop_dates(days, "date", bad_days)
+
+
+def story_changes(days: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``date, story_id, title, scored_rows, positive_change, negative_change``: what each story added to
+    the change of a day's shares since the latest earlier day.
+
+    ``days`` comes from :func:`story_days`.  A story whose own share equals the earlier day's adds nothing,
+    and the stories of a day add up to its change.  The first day has no rows.
+    """
+    total = F.sum("scored_rows")
+    daily = days.groupBy("date").agg(total.alias("rows"), (F.sum("p") / total).alias("p_share"),
+                                     (F.sum("n") / total).alias("n_share"))
+    earlier = Window.orderBy("date")  # one row per calendar day
+    before = daily.select("date", "rows", F.lag("p_share").over(earlier).alias("p_before"),
+                          F.lag("n_share").over(earlier).alias("n_before")).filter("p_before is not null")
+    titles = submissions.groupBy(F.col("id").alias("story_id")).agg(F.max_by("title", "retrieved_on").alias("title"))
+
+    def change(kind: str) -> Column:
+        return F.round((F.col(kind) - F.col("scored_rows") * F.col(f"{kind}_before")) / F.col("rows"), 9)
+
+    return days.join(F.broadcast(before), "date").join(titles, "story_id").select(
+        "date", "story_id", "title", "scored_rows", change("p").alias("positive_change"), change("n").alias("negative_change"))
+
+
 def rates_by_submission_score(scored: DataFrame) -> DataFrame:
     """Chart input ``submission_score, Positive, Negative`` per exact story score."""
     return _rates(scored, F.col("sub_score"), "submission_score", ("Positive", "Negative"))

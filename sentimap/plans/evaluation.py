@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import epoch_day, submission_key
 from ..operators import features, model, prepare
 from ..operators.joins import JoinSizing, sized_join
+from ..session import own_stages
 from . import jobs
 
 #: Name of each classifier, the prefix of its columns and its threshold.
@@ -136,3 +137,48 @@ def score_feature_gain(rows: DataFrame, target: str = "djt", seed: int = 0) -> D
         base = found[sign, "grams"]
         out += [(polarity, name, count, found[sign, name], None if base is None else found[sign, name] - base) for name in FEATURE_SETS]
     return spark.createDataFrame(out, "polarity string, feature_set string, test_rows bigint, test_auc double, gain double")
+
+
+def monthly_backtest(rows: DataFrame, target: str = "djt") -> DataFrame:
+    """``polarity, month, train_rows, test_rows, label_share, predicted_share, test_auc``: how well classifiers
+    fitted on all earlier months do in each UTC month but the first.
+
+    ``rows`` are labelled bags with ``created_utc``.  Where the earlier months have no vocabulary or only
+    one class, every row gets their mean target as its probability.  ``test_auc`` is NULL if a month's
+    rows are all of one class.
+    """
+    spark, out = rows.sparkSession, []
+    month = F.substring(epoch_day(F.col("created_utc")), 1, 7)
+    with own_stages(spark):
+        rows = jobs.materialize(rows.withColumn("month", month), "labelled-months")
+        months = sorted(r["month"] for r in rows.select("month").distinct().collect() if r["month"])
+        for month in months[1:]:
+            out += _tested_month(rows.filter(F.col("month") < month), rows.filter(F.col("month") == month), month, target)
+    return spark.createDataFrame(out, "polarity string, month string, train_rows bigint, test_rows bigint, "
+                                      "label_share double, predicted_share double, test_auc double")
+
+
+def _tested_month(train: DataFrame, test: DataFrame, month: str, target: str) -> list[tuple]:
+    labels = {sign: f"{sign}{target}" for _, sign, _ in POLARITIES}
+    means = train.agg(F.count("*").alias("rows"), *(F.avg(c).alias(c) for c in labels.values())).first()
+    try:
+        vectorizer = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(train)))
+    except features.EmptyVocabularyError:
+        vectorizer = None
+    if vectorizer:
+        train, test = (jobs.materialize(features.with_features(part, vectorizer), "month-features") for part in (train, test))
+
+    def tested(case: tuple[str, str, float]) -> tuple:
+        polarity, sign, limit = case
+        label = labels[sign]
+        if vectorizer and 0 < means[label] < 1:
+            fitted = model.fit_classifier(train.withColumn("label", F.col(label).cast("double")))
+            scored = model.probabilities(test, fitted, "c")
+        else:
+            scored = test.withColumn("c_prob", F.lit(means[label]).cast("double"))
+        said = model.apply_threshold(F.col("c_prob"), limit)
+        shares = scored.agg(F.count("*").alias("rows"), F.avg(label).alias("labelled"), F.avg(said).alias("predicted")).first()
+        return (polarity, month, means["rows"], shares["rows"], shares["labelled"], shares["predicted"],
+                model.evaluate_auc(scored, label, "c_prob"))
+
+    return list(jobs.in_parallel(tested, POLARITIES).values())

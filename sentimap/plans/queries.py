@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions import text as T
 from ..functions.keys import epoch_day, submission_key
-from ..operators import corpus, features, model, prepare
+from ..operators import corpus, features, model, prepare, trends
 from ..plans import evaluation, jobs
 from ..plans import sql as query_sql
 from ..session import scratch_path
@@ -293,6 +293,18 @@ def score_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
         _comments(spark, folder), tables.submissions(spark, folder), tables.labels(spark, folder)))
 
 
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifiers trained on all labels before a month, tested on the labels of that month."""
+    return evaluation.monthly_backtest(jobs.labelled_bags(
+        _comments(spark, folder), tables.labels(spark, folder), ["djt"], ["created_utc"]))
+
+
+def weekly_rising_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words and phrases of each week whose use rose most since the week before."""
+    weeks = trends.weekly_texts(prepare.latest_versions(_comments(spark, folder)))
+    return trends.rising_phrases(corpus.bag_of_grams(corpus.spread(weeks)))
+
+
 def classifier_weight_table(spark: SparkSession, folder: str) -> DataFrame:
     """``polarity, term, weight``: the stored weights of both classifiers, fitted on all labels."""
     rows = jobs.labelled_bags(_comments(spark, folder), tables.labels(spark, folder), ["djt"])

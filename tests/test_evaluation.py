@@ -162,3 +162,17 @@ def test_finished_jobs_leave_no_scratch_tables(spark, sf001, scratch):
 def test_scored_stage_follows_the_stored_classifiers(spark, sf001):
     rows = queries.score_stored_stage(spark, sf001).collect()
     assert rows and {r.p_pred for r in rows} | {r.n_pred for r in rows} <= {0.0, 1.0}
+
+
+def test_backtest_trains_on_earlier_months_alone(spark):
+    """October has too few rows for a vocabulary, November has one, and in December the words swap sides."""
+    october, november, december = 1539000000, 1542000000, 1544500000
+    rows = [(october, ["good"], 1), (october, ["bad"], 0)]
+    rows += [(november, ["good" if n % 2 else "bad"], n % 2) for n in range(40)]
+    rows += [(december, ["bad" if n % 2 else "good"], n % 2) for n in range(20)]
+    bags = spark.createDataFrame([(str(i), i, t, g, p, 0) for i, (t, g, p) in enumerate(rows)],
+                                 "id string, retrieved_on long, created_utc long, grams array<string>, pdjt int, ndjt int")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in evaluation.monthly_backtest(bags).collect()}
+    assert got == {("positive", "2018-11"): (2, 40, 0.5, 1.0, 0.5), ("negative", "2018-11"): (2, 40, 0.0, 0.0, None),
+                   ("positive", "2018-12"): (42, 20, 0.5, pytest.approx(0.5, abs=0.5), 0.0),
+                   ("negative", "2018-12"): (42, 20, 0.0, 0.0, None)}

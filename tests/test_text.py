@@ -143,3 +143,14 @@ def test_bag_is_unigrams_then_bigrams_then_trigrams(spark):
     bag = corpus.bag_of_grams(df).first()["grams"]
     assert bag == text_rules.bag("The cat sat. On a_b mat")
     assert bag[:3] == ["the", "cat", "sat"]
+
+
+def test_one_search_gives_the_tokens_of_the_cleaned_text(spark):
+    draw = random.Random(5)
+    bodies = ["".join(draw.choices("ab1é_ .,-'/\\\n\t\r😀", k=draw.randrange(14))) for _ in range(5000)]
+    df = spark.createDataFrame([(b,) for b in [*bodies, None]], "body string")
+    in_steps = T.tokenize(T.clean_text(F.col("body")))
+    tokens = corpus.with_tokens(df)
+    assert tokens.filter(F.col("tokens") != in_steps).select("body").collect() == []
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1  # for URLs; word-opening punctuation needs no pass of its own

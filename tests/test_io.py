@@ -153,3 +153,11 @@ def test_partitioned_stage_prunes_folders(spark, tmp_path):
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert [r["id"] for r in back.collect()] == ["b"]
+
+
+def test_stages_are_packed_with_zstd(spark, tmp_path):
+    path = str(tmp_path / "packed")
+    files.write_stage(spark.createDataFrame([(["a", "b", "a_b"],)], "grams array<string>"), path)
+    back = files.read_stage(spark, path)
+    assert all(f.endswith(".zstd.parquet") for f in back.inputFiles())
+    assert back.first()["grams"] == ["a", "b", "a_b"]

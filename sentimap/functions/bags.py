@@ -1,0 +1,167 @@
+"""Bags of grams and gram weights for whole Arrow batches of texts.
+
+The rules are those of :mod:`sentimap.functions.text`.  Here they run over the bytes of all texts of
+a batch at once, so no step costs a call per text or token.  Letters and numbers are told apart from
+the rest by Python's Unicode tables.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+from collections.abc import Sequence
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from . import text as T
+
+# Texts are taken in pieces of about this many bytes, to bound the memory of a task.
+PIECE_BYTES = 1 << 22
+
+_SPACE = ord(" ")
+
+
+def _bytes_table(chars: str) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[[ord(c) for c in chars]] = True
+    return table
+
+
+_PUNCTUATION = _bytes_table("""!"#$%&'()*+,-./:;<=>?@[]^_`{|}~""")
+_CLAUSE_MARK = _bytes_table("".join(T.CLAUSE_MARKS))
+_BREAKER = _bytes_table("".join(T.GRAM_BREAKERS))
+_ASCII_WORD = _bytes_table("_" + "".join(c for c in map(chr, range(128)) if c.isalnum()))
+
+
+@cache
+def _word_points() -> np.ndarray:
+    """For each code point, if it is a letter or a number."""
+    return np.fromiter((unicodedata.category(chr(c))[0] in "LN" for c in range(0x110000)), bool, 0x110000)
+
+
+def _word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of the UTF-8 text ``data`` belong to word characters."""
+    word = _ASCII_WORD[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if lead.size:
+        size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        for n, mask in ((2, 0x1F), (3, 0x0F), (4, 0x07)):
+            at = lead[size == n]
+            point = (data[at] & mask).astype(np.int32)
+            for i in range(1, n):
+                point = point << 6 | (data[at + i] & 0x3F)
+            at = at[_word_points()[point]]
+            for i in range(n):
+                word[at + i] = True
+    return word
+
+
+def _drop_opening(data: np.ndarray, word: np.ndarray, mark: np.ndarray) -> None:
+    """Clear ``word`` and ``mark`` where punctuation opens a word after a space or at the start."""
+    punctuation = _PUNCTUATION[data]
+    opens = punctuation.copy()
+    opens[1:] &= data[:-1] == _SPACE
+    first = np.flatnonzero(opens)
+    if not first.size:
+        return
+    others = np.flatnonzero(~punctuation)  # the space after each text ends every run
+    end = others[np.searchsorted(others, first)]
+    # A run that no word follows still opens one if an underscore, itself a word, ends it.
+    scores = np.concatenate([[-1], np.flatnonzero(data == ord("_"))])
+    last = scores[np.searchsorted(scores, end) - 1]
+    end = np.where(word[end], end, np.maximum(last, first))
+    change = np.zeros(data.size + 1, np.int8)
+    change[first] += 1
+    change[end] -= 1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    word &= kept
+    mark &= kept
+
+
+def _token_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each token of ``data`` and the byte after it, in text order."""
+    word, mark = _word_bytes(data), _CLAUSE_MARK[data]
+    _drop_opening(data, word, mark)
+    edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
+    start, end = edges[::2], edges[1::2]
+    # Runs of word characters with one punctuation character between them pair up from the left.
+    linked = np.zeros(start.size, bool)
+    linked[:-1] = (start[1:] == end[:-1] + 1) & _PUNCTUATION[data[end[:-1]]]
+    place = np.arange(start.size)
+    chain = np.maximum.accumulate(np.where(np.roll(linked, 1), 0, place))
+    leads = (place - chain) % 2 == 0
+    pairs = np.flatnonzero(leads & linked)
+    mark[end[pairs]] = False
+    end = end.copy()
+    end[pairs] = end[pairs + 1]
+    marks = np.flatnonzero(mark)
+    starts = np.concatenate([start[leads], marks])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], np.concatenate([end[leads], marks + 1])[order]
+
+
+def _piece_bags(texts: pa.Array) -> pa.Array:
+    """The bag of each of ``texts``, which end with a space."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    start, end = _token_spans(data)
+    row = np.searchsorted(offsets - offsets[0], start, "right") - 1
+    inside = np.zeros(data.size + 1, np.int8)
+    inside[start] += 1
+    inside[end] -= 1
+    ends = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int32)
+    tokens = pa.StringArray.from_buffers(start.size, pa.py_buffer(ends), pa.py_buffer(
+        data[np.cumsum(inside[:-1], dtype=np.int8) > 0]))
+    part = ~((end - start == 1) & _BREAKER[data[start]])
+    grams, rows = [tokens.filter(pa.array(part))], [row[part]]
+    for n in (2, 3):
+        count = max(start.size - n + 1, 0)
+        whole = row[:count] == row[n - 1:]
+        for i in range(n):
+            whole &= part[i:i + count]
+        at = np.flatnonzero(whole)
+        grams.append(pc.binary_join_element_wise(*(tokens.take(pa.array(at + i)) for i in range(n)), "_"))
+        rows.append(row[at])
+    rows = np.concatenate(rows)
+    bags = pa.concat_arrays(grams).take(pa.array(np.argsort(rows, kind="stable")))
+    sizes = np.bincount(rows, minlength=len(texts))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), bags)
+
+
+def _pieces(texts: pa.Array) -> list[pa.Array]:
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // PIECE_BYTES)) + 1
+    edges = [0, *cuts.tolist(), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(edges, edges[1:])]
+
+
+def _bags(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_piece_bags(piece) for piece in _pieces(texts)])
+
+
+def bag_of_text(text: Column) -> Column:
+    """Unigrams, then bigrams, then trigrams of raw ``text``; NULL gives an empty array."""
+    flat = T.flatten_whitespace(T.strip_urls(T.fold_case(text)))
+    return F.arrow_udf(_bags, "array<string>")(F.concat(F.coalesce(flat, F.lit("")), F.lit(" ")))
+
+
+def weight_sums(grams: Column, terms: Sequence[str], weights: dict[str, np.ndarray]) -> Column:
+    """A struct with, for each name in ``weights``, the sum over the distinct ``grams`` of a row.
+
+    Each array has one weight per term; grams that are not among ``terms`` add nothing.
+    """
+    known = pa.array(terms, pa.string())
+
+    def sums(bags: pa.Array) -> pa.Array:
+        row = pc.list_parent_indices(bags).to_numpy()
+        place = pc.fill_null(pc.index_in(pc.list_flatten(bags), value_set=known), -1).to_numpy()
+        found = np.unique(row[place >= 0] * len(known) + place[place >= 0])
+        row, place = np.divmod(found, len(known))
+        return pa.StructArray.from_arrays(
+            [pa.array(np.bincount(row, w[place], len(bags)), pa.float64()) for w in weights.values()], list(weights))
+
+    return F.arrow_udf(sums, ", ".join(f"{name} double" for name in weights))(grams)

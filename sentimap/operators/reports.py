@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import epoch_day, shade_intensity
+from ..session import materialize
 from .prepare import (
     BAD_DAYS,
     UNMAPPED_REGIONS,
@@ -28,6 +29,9 @@ from .prepare import (
 POSITIVE_SHADE_RANGE = (0.3, 0.5)
 NEGATIVE_SHADE_RANGE = (0.8, 1.0)
 
+# Rows whose groups one task counts at a time; each has a group in up to six reports.
+_ROWS_PER_TASK = 50_000
+
 
 def _rates(
     scored: DataFrame,
@@ -76,19 +80,24 @@ def rates_with_counts(scored: DataFrame, tz: str = "UTC",
 
     ``comments`` counts different ids, so repeats and re-crawls don't make a thin group look
     solid.  ``scored`` needs a ``story_id``; rows whose flair names no state are in no state.
+
+    Equal rows are merged and stored first.  The rows of an id then meet in one of as many tasks as their
+    number asks for, so the memory of a task doesn't grow with the table.
     """
     groups = {"title": F.col("title"), "date": epoch_day(F.col("created_utc"), tz),
               "state": F.col("states"), "story": F.col("story_id"),
               "story_score": F.col("sub_score"), "comment_score": F.col("com_score")}
     each = F.explode(F.array(*(
-        F.struct(F.lit(name).alias("report"), value.cast("string").alias("group_value"))
-        for name, value in groups.items())))
-    rows = scored.select("id", "p_pred", "n_pred", each.alias("g")).select(
-        "g.*", "id", "p_pred", "n_pred").filter(
+        F.struct(F.lit(name).alias("report"), F.col(f"__{name}").cast("string").alias("group_value"))
+        for name in groups)))
+    merged = materialize(scored.groupBy("id", *(v.alias(f"__{name}") for name, v in groups.items())).agg(
+        F.sum(F.col("p_pred").cast("double")).alias("p"),
+        F.sum(F.col("n_pred").cast("double")).alias("n"), F.count("*").alias("rows")), "merged-rows")
+    dealt = merged.repartition(merged.count() // _ROWS_PER_TASK + 1, "id")
+    rows = dealt.select("id", "p", "n", "rows", each.alias("g")).select("g.*", "id", "p", "n", "rows").filter(
         (F.col("report") != "state") | F.col("group_value").isin(list(allowed)))
     per_id = rows.groupBy("report", "group_value", "id").agg(
-        F.sum(F.col("p_pred").cast("double")).alias("p"),
-        F.sum(F.col("n_pred").cast("double")).alias("n"), F.count("*").alias("rows"))
+        F.sum("p").alias("p"), F.sum("n").alias("n"), F.sum("rows").alias("rows"))
     total = F.sum("rows")
     return per_id.groupBy("report", "group_value").agg(
         (F.sum("p") / total).alias("positp"), (F.sum("n") / total).alias("negatp"),

@@ -26,3 +26,14 @@ def test_one_arriving_file_is_cleaned_by_all_slots(spark, tmp_path):
     _comments(spark, 800).write.parquet(source)
     table = streams.stream_clean_comments(spark, source, sink, str(tmp_path / "progress"))
     assert table.count() == 800 and len(table.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_counts_of_reports_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(reports, "_ROWS_PER_TASK", 10)
+    scored = spark.range(200).select(
+        F.concat(F.lit("c"), (F.col("id") % 100).cast("string")).alias("id"), F.lit("s").alias("story_id"),
+        F.lit("title").alias("title"), F.lit(0).alias("created_utc"), F.lit("Ohio").alias("states"),
+        F.lit(1).alias("sub_score"), F.lit(2).alias("com_score"), (F.col("id") % 2).cast("double").alias("p_pred"), F.lit(1.0).alias("n_pred"))
+    table = reports.rates_with_counts(scored)
+    assert "hashpartitioning(id" in table._jdf.queryExecution().toString() and ", 11)" in table._jdf.queryExecution().toString()
+    assert {tuple(r)[2:] for r in table.collect()} == {(0.5, 1.0, 200, 100)} and table.count() == 6

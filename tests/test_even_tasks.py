@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sentimap import schemas
-from sentimap.operators import corpus, reports
-from sentimap.plans import jobs
+from sentimap.operators import reports
 from sentimap.streaming import jobs as streams
 
 
@@ -28,6 +27,19 @@ def test_one_arriving_file_is_cleaned_by_all_slots(spark, tmp_path):
     assert table.count() == 800 and len(table.inputFiles()) == spark.sparkContext.defaultParallelism
 
 
+def test_one_arriving_file_is_scored_by_all_slots(spark, tmp_path):
+    source, tasks = str(tmp_path / "in"), []
+    _comments(spark, 800).write.parquet(source)
+    stories = spark.createDataFrame([("s", "title", 1, 1)], "id string, title string, score bigint, retrieved_on bigint")
+
+    def predict(rows):
+        tasks.extend(_rows_per_task(rows))
+        return rows.withColumns({"p_pred": F.lit(1.0), "n_pred": F.lit(0.0)})
+
+    scored = streams.stream_scored_comments(spark, source, stories, predict, str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert scored.count() == 800 and sum(tasks) == 800 and max(tasks) < 200
+
+
 def test_counts_of_reports_take_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(reports, "_ROWS_PER_TASK", 10)
     scored = spark.range(200).select(

@@ -37,3 +37,12 @@ def test_scores_equal_those_of_the_fitted_models(spark):
     assert len(both) == len(rows)
     for row in both:
         assert row["p_prob"] == row["n_prob"] == pytest.approx(row["ml_prob"], abs=1e-12)
+
+
+def test_a_vocabulary_reaches_the_jvm_in_one_piece(spark, monkeypatch):
+    def one_by_one(*args, **kwargs):
+        raise AssertionError("terms were handed over one by one")
+
+    monkeypatch.setattr(features.CountVectorizerModel, "from_vocabulary", one_by_one)
+    built = features.vectorizer(["b", "a_b", "é"])
+    assert built.vocabulary == ["b", "a_b", "é"] and built.getBinary() and built.getVocabSize() == 3

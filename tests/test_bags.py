@@ -39,6 +39,19 @@ def test_scores_equal_those_of_the_fitted_models(spark):
         assert row["p_prob"] == row["n_prob"] == pytest.approx(row["ml_prob"], abs=1e-12)
 
 
+def test_scores_of_texts_equal_those_of_their_bags(spark):
+    df = spark.createDataFrame([(t, float(i % 2)) for i, t in enumerate(_texts(2000))], "body string, label double")
+    bags = corpus.bag_of_grams(df)
+    vectorizer = features.vectorizer(features.vocabulary_terms(features.fit_vocabulary(bags)))
+    fitted = LogisticRegression(regParam=0.1).fit(features.with_features(bags, vectorizer))
+    bundle = model.StanceBundle(vectorizer, fitted, fitted)
+    by_text = {r["body"]: r for r in model.bundle_predictor(bundle)(df).collect()}
+    for row in model.score_comments(bags, bundle).collect():
+        same = by_text[row["body"]]
+        assert (same["p_prob"], same["n_prob"]) == pytest.approx((row["p_prob"], row["n_prob"]), abs=1e-12)
+        assert (same["p_pred"], same["n_pred"]) == (row["p_pred"], row["n_pred"])
+
+
 def test_a_vocabulary_reaches_the_jvm_in_one_piece(spark, monkeypatch):
     def one_by_one(*args, **kwargs):
         raise AssertionError("terms were handed over one by one")

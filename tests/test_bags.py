@@ -52,6 +52,15 @@ def test_scores_of_texts_equal_those_of_their_bags(spark):
         assert (same["p_pred"], same["n_pred"]) == (row["p_pred"], row["n_pred"])
 
 
+def test_scoring_texts_builds_no_bag_column(spark):
+    vectorizer = features.vectorizer(["a", "a_b"])
+    rows = spark.createDataFrame([(["a"], 1.0), (["b"], 0.0)], "grams array<string>, label double")
+    fitted = LogisticRegression(regParam=0.1).fit(features.with_features(rows, vectorizer))
+    df = spark.createDataFrame([("a b",)], "body string")
+    plan = model.bundle_predictor(model.StanceBundle(vectorizer, fitted, fitted))(df)._jdf.queryExecution().toString()
+    assert "zip_with" not in plan and "CountVectorizer" not in plan
+
+
 def test_a_vocabulary_reaches_the_jvm_in_one_piece(spark, monkeypatch):
     def one_by_one(*args, **kwargs):
         raise AssertionError("terms were handed over one by one")

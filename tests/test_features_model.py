@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sentimap.operators import features, model
+from sentimap.operators.joins import JoinSizing
 from sentimap.plans import jobs, queries
 from sentimap.sources import tables
 
@@ -146,6 +147,17 @@ def test_weight_table_scoring_matches_direct_sum(spark):
                            ("c", round(sig(-1.0), 12), 1.0): 1})
 
 
+def test_weights_are_joined_only_if_they_are_too_many(spark):
+    rows = spark.createDataFrame([("a", 1, "x x y"), ("b", 1, "z"), ("c", 2, None), ("d", 3, "y, x_x")],
+                                 "id string, retrieved_on long, body string")
+    weights = spark.createDataFrame([("x", 0.5, -0.5), ("x", 0.25, None), ("x_x", 0.125, 0.0), ("y", -0.25, 0.25)],
+                                    "term string, p_weight double, n_weight double")
+    near = model.score_with_weights(rows, weights, (-1.0, -1.0))
+    joined = model.score_with_weights(rows, weights, (-1.0, -1.0), sizing=JoinSizing(broadcast_bytes=0))
+    assert "Join" not in near._jdf.queryExecution().toString() and "Join" in joined._jdf.queryExecution().toString()
+    assert sorted(near.select(sorted(near.columns)).collect()) == sorted(joined.select(sorted(near.columns)).collect())
+
+
 def test_inventory_helpers(spark, sf001, tmp_path):
     from sentimap.operators import prepare
 
